@@ -1,0 +1,54 @@
+"""Each job against an independently written DuckDB query over the same tables."""
+
+from __future__ import annotations
+
+import pytest
+from compare import assert_same, duck
+
+from repotrend.operators import history_sql, marts_sql, metrics_sql, search_sql
+from repotrend.plans import jobs
+
+CASES = {
+    "stage_repositories": (jobs.stage_repositories, metrics_sql.STAGE_REPOSITORIES_SQL),
+    "growth_metrics": (jobs.growth_metrics, metrics_sql.GROWTH_METRICS_SQL),
+    "categorize_coarse": (jobs.categorize_coarse, metrics_sql.CATEGORIZE_COARSE_SQL),
+    "star_to_fork_ratio": (jobs.star_to_fork_ratio, metrics_sql.STAR_TO_FORK_RATIO_SQL),
+    "previous_snapshot": (jobs.previous_snapshot, history_sql.PREVIOUS_SNAPSHOT_SQL),
+    "nearest_snapshot": (jobs.nearest_snapshot, history_sql.NEAREST_SNAPSHOT_SQL),
+    "star_growth": (jobs.star_growth, history_sql.STAR_GROWTH_SQL),
+    "trending_repos": (jobs.trending_plan, history_sql.TRENDING_REPOS_SQL),
+    "daily_star_counts": (jobs.daily_star_counts, history_sql.DAILY_STAR_COUNTS_SQL),
+    "backfill_star_history": (jobs.backfill_star_history, history_sql.BACKFILL_STAR_HISTORY_SQL),
+    "backfill_history_carry_forward": (jobs.backfill_history_carry_forward, history_sql.BACKFILL_CARRY_FORWARD_SQL),
+    "language_stats": (jobs.language_stats, marts_sql.LANGUAGE_STATS_SQL),
+    "median_stars_exact": (jobs.median_stars_exact, marts_sql.MEDIAN_STARS_EXACT_SQL),
+    "top_repos_per_language": (jobs.top_repos_per_language, marts_sql.TOP_REPOS_PER_LANGUAGE_SQL),
+    "language_ranks": (jobs.language_ranks, marts_sql.LANGUAGE_RANKS_SQL),
+    "star_share": (jobs.star_share, marts_sql.STAR_SHARE_SQL),
+    "language_breakdown": (jobs.language_breakdown, marts_sql.LANGUAGE_BREAKDOWN_SQL),
+    "raw_totals": (jobs.raw_totals, marts_sql.RAW_TOTALS_SQL),
+    "curated_totals": (jobs.curated_totals, marts_sql.CURATED_TOTALS_SQL),
+    "activity_distribution": (jobs.activity_distribution, marts_sql.ACTIVITY_DISTRIBUTION_SQL),
+    "growth_by_category": (jobs.growth_by_category, marts_sql.GROWTH_BY_CATEGORY_SQL),
+    "most_starred": (jobs.most_starred, marts_sql.MOST_STARRED_SQL),
+    "topic_popularity": (jobs.topic_popularity, marts_sql.TOPIC_POPULARITY_SQL),
+    "upsert_repositories": (jobs.upsert_repositories, search_sql.UPSERT_REPOSITORIES_SQL),
+    "top_per_query": (jobs.top_per_query, search_sql.TOP_PER_QUERY_SQL),
+    "match_terms": (jobs.match_terms, search_sql.MATCH_TERMS_SQL),
+    "search_filter": (jobs.search_filter, search_sql.SEARCH_FILTER_SQL),
+    "check_unique": (jobs.check_unique, search_sql.CHECK_UNIQUE_SQL),
+    "check_range": (jobs.check_range, search_sql.CHECK_RANGE_SQL),
+    "check_not_null": (jobs.check_not_null, search_sql.CHECK_NOT_NULL_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, small, name):
+    job, sql = CASES[name]
+    assert_same(job(spark, small), duck(small), sql)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+    job, sql = CASES[name]
+    assert_same(job(spark, odd_dir), duck(odd_dir), sql)
