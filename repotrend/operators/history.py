@@ -135,6 +135,14 @@ def nearest_snapshot(
     )
 
 
+def _lookup_days(as_of: dt.date, horizons, tolerance_days: int, lookback_days: int) -> list[dt.date]:
+    """Every day a growth lookup can use: today, the backward window and each horizon's window."""
+    back = set(range(0, lookback_days + 1))
+    for h in horizons:
+        back |= set(range(h - tolerance_days, h + tolerance_days + 1))
+    return sorted(as_of - dt.timedelta(days=b) for b in back)
+
+
 def star_growth(
     history: DataFrame, as_of: dt.date, horizons=HORIZONS, tolerance_days: int = TOLERANCE_DAYS,
     lookback_days: int = LOOKBACK_DAYS,
@@ -143,10 +151,13 @@ def star_growth(
 
     All lookups (today's row, the backward baseline and one nearest baseline per
     horizon) are picked in a single aggregate, so the history is scanned once,
-    for the eleven-odd days the lookups can reach, and shuffled once.
+    only on the fourteen days the lookups can reach (an IN list the scan prunes
+    partitions and row groups with), and shuffled once.
     """
-    first = as_of - dt.timedelta(days=max(max(horizons) + tolerance_days, lookback_days))
-    rows = _counted(history, first, as_of)
+    days = _lookup_days(as_of, horizons, tolerance_days, lookback_days)
+    rows = history.filter(
+        F.col("stars_count").isNotNull() & F.col("snapshot_date").isin([date_lit(d) for d in days])
+    )
     d = F.col("snapshot_date")
     today = F.max_by(
         F.struct(F.col("stars_count").alias("stars"), F.col("full_name").alias("name")),

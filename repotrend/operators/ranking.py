@@ -12,11 +12,14 @@ over many tasks:
    rows -- and turn the counts into running offsets;
 4. broadcast those offsets back and add them.
 
-The sort key must be a total order (end it with a unique key such as ``repo_id``)
-so that the two passes over the ranged data number rows identically.  The
-explicit partition count keeps adaptive execution from merging range
-partitions.  Group columns are meant for a few groups (categories); the
-broadcast table grows with ``buckets x groups``.
+The sort key must be a total order (end it with a unique key such as ``repo_id``).
+The numbered rows are written once with a reliable ``checkpoint()`` to the
+session's shared checkpoint folder: both the counting pass and the final join
+read that copy, so the input plan runs once and the numbering cannot change if
+an executor is lost and a partition recomputed.  The explicit partition count
+keeps adaptive execution from merging range partitions.  Group columns are
+meant for a few groups (categories); the broadcast table grows with
+``buckets x groups``.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from repotrend.sources.tables import ensure_checkpoint_dir
+
 _ROW_BITS = 33
 
 
@@ -51,10 +56,11 @@ def ordered_position(
     key = [g.asc_nulls_first() for g in groups] + list(order)
     ranged = df.repartitionByRange(_buckets(df, buckets), *key).sortWithinPartitions(*key)
     rid = F.monotonically_increasing_id()
+    ensure_checkpoint_dir(df.sparkSession)
     tagged = ranged.withColumns({
         "_part": F.shiftright(rid, _ROW_BITS),
         "_seq": rid.bitwiseAND(F.lit((1 << _ROW_BITS) - 1)),
-    })
+    }).checkpoint(eager=True)
     counts = tagged.groupBy("_part", *group_cols).agg(
         F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n")
     )

@@ -127,6 +127,11 @@ def repo_releases(spark: SparkSession, folder: str) -> DataFrame:
     return resp.repo_releases(_responses(spark, folder))
 
 
+def failed_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Search loads that failed (any status other than success or rate limit), with their error statuses."""
+    return resp.failed_loads(_responses(spark, folder))
+
+
 def ingest_search_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every valid search page into the raw table; the merged table is written and read back."""
     responses = _responses(spark, folder)
