@@ -7,6 +7,7 @@ from compare import assert_same, duck
 
 from repotrend.operators import history_sql, marts_sql, metrics_sql, search_sql
 from repotrend.plans import jobs
+from repotrend.sources import responses_sql
 
 CASES = {
     "stage_repositories": (jobs.stage_repositories, metrics_sql.STAGE_REPOSITORIES_SQL),
@@ -39,6 +40,14 @@ CASES = {
     "check_unique": (jobs.check_unique, search_sql.CHECK_UNIQUE_SQL),
     "check_range": (jobs.check_range, search_sql.CHECK_RANGE_SQL),
     "check_not_null": (jobs.check_not_null, search_sql.CHECK_NOT_NULL_SQL),
+    "valid_pages": (jobs.valid_pages, responses_sql.VALID_PAGES_SQL),
+    "search_hits": (jobs.search_hits, responses_sql.SEARCH_HITS_SQL),
+    "flatten_records": (jobs.flatten_records, responses_sql.FLATTEN_RECORDS_SQL),
+    "repo_details": (jobs.repo_details, responses_sql.REPO_DETAILS_SQL),
+    "repo_languages": (jobs.repo_languages, responses_sql.REPO_LANGUAGES_SQL),
+    "repo_topics": (jobs.repo_topics, responses_sql.REPO_TOPICS_SQL),
+    "repo_contributors": (jobs.repo_contributors, responses_sql.REPO_CONTRIBUTORS_SQL),
+    "repo_releases": (jobs.repo_releases, responses_sql.REPO_RELEASES_SQL),
 }
 
 
