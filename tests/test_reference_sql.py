@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from compare import assert_same, duck
 
-from repotrend.operators import history_sql, marts_sql, metrics_sql, search_sql
+from repotrend.operators import history_sql, marts_sql, metrics_sql, reports_sql, search_sql
 from repotrend.plans import jobs
 from repotrend.sources import responses_sql
 
@@ -48,6 +48,33 @@ CASES = {
     "repo_topics": (jobs.repo_topics, responses_sql.REPO_TOPICS_SQL),
     "repo_contributors": (jobs.repo_contributors, responses_sql.REPO_CONTRIBUTORS_SQL),
     "repo_releases": (jobs.repo_releases, responses_sql.REPO_RELEASES_SQL),
+    "effective_velocity": (jobs.effective_velocity, reports_sql.EFFECTIVE_VELOCITY_SQL),
+    "top_lifetime_velocity": (jobs.top_lifetime_velocity, reports_sql.TOP_LIFETIME_VELOCITY_SQL),
+    "category_leaderboard": (jobs.category_leaderboard, reports_sql.CATEGORY_LEADERBOARD_SQL),
+    "trending_page": (jobs.trending_page, reports_sql.TRENDING_PAGE_SQL),
+    "growth_by_language": (jobs.growth_by_language, reports_sql.GROWTH_BY_LANGUAGE_SQL),
+    "browse": (jobs.browse, reports_sql.BROWSE_SQL),
+    "browse_table": (jobs.browse_table, reports_sql.BROWSE_TABLE_SQL),
+    "recently_pushed": (jobs.recently_pushed, reports_sql.RECENTLY_PUSHED_SQL),
+    "top_by_term": (jobs.top_by_term, reports_sql.TOP_BY_TERM_SQL),
+    "filter_facets": (jobs.filter_facets, reports_sql.FILTER_FACETS_SQL),
+    "run_summary": (jobs.run_summary, reports_sql.RUN_SUMMARY_SQL),
+    "lifetime_velocity": (jobs.lifetime_velocity, reports_sql.LIFETIME_VELOCITY_SQL),
+    "original_repos": (jobs.original_repos, reports_sql.ORIGINAL_REPOS_SQL),
+    "dim_repositories": (jobs.dim_repositories, reports_sql.DIM_REPOSITORIES_SQL),
+    "popularity_tier": (jobs.popularity_tier, reports_sql.POPULARITY_TIER_SQL),
+    "activity_status": (jobs.activity_status, reports_sql.ACTIVITY_STATUS_SQL),
+    "stars_histogram": (jobs.stars_histogram, reports_sql.STARS_HISTOGRAM_SQL),
+    "check_recency": (jobs.check_recency, reports_sql.CHECK_RECENCY_SQL),
+    "daily_snapshot": (jobs.daily_snapshot, reports_sql.DAILY_SNAPSHOT_SQL),
+    "evolve_history": (jobs.evolve_history, reports_sql.EVOLVE_HISTORY_SQL),
+    "merge_snapshots": (jobs.merge_snapshots, reports_sql.MERGE_SNAPSHOTS_SQL),
+    "ingest_search_responses": (jobs.ingest_search_responses, reports_sql.INGEST_SEARCH_RESPONSES_SQL),
+    "harvest": (jobs.harvest, reports_sql.HARVEST_SQL),
+    "contributor_counts": (jobs.contributor_counts, reports_sql.CONTRIBUTOR_COUNTS_SQL),
+    "repo_language_shares": (jobs.repo_language_shares, reports_sql.REPO_LANGUAGE_SHARES_SQL),
+    "quality_report": (jobs.quality_report, reports_sql.QUALITY_REPORT_SQL),
+    "top_languages": (jobs.top_languages, reports_sql.TOP_LANGUAGES_SQL),
 }
 
 
