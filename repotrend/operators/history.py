@@ -227,9 +227,15 @@ def eligible_ids(raw: DataFrame) -> DataFrame:
 
 
 def eligible_days(observations: DataFrame, raw: DataFrame) -> DataFrame:
-    """``daily_star_counts`` of the repositories the history tracks."""
-    tracked = observations.join(eligible_ids(raw), "repo_id", "left_semi")
-    return daily_star_counts(tracked).drop("observations")
+    """``daily_star_counts`` of the repositories the history tracks.
+
+    The log is reduced to one row per (repository, day) first -- partially,
+    before any shuffle -- and only then matched with the eligible ids, so a
+    repository holding a large share of all observations is never shuffled
+    row by row to one task by the join.
+    """
+    days = daily_star_counts(observations).drop("observations")
+    return days.join(eligible_ids(raw), "repo_id", "left_semi")
 
 
 def with_previous(days: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:

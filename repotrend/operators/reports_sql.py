@@ -302,3 +302,46 @@ SELECT * FROM ranked WHERE language_rank_by_stars <= 10
 
 CONTRIBUTOR_COUNTS_SQL = CONTRIBUTOR_COUNTS_SQL_TEMPLATE.format(contributors=REPO_CONTRIBUTORS_SQL)
 REPO_LANGUAGE_SHARES_SQL = REPO_LANGUAGE_SHARES_SQL_TEMPLATE.format(languages=REPO_LANGUAGES_SQL)
+
+
+def _escaped(expr: str) -> str:
+    """SQL escaping ``& < > " '`` for HTML, ampersand first."""
+    out = f"replace({expr}, '&', '&amp;')"
+    for raw, entity in (("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("''", "&#x27;")):
+        out = f"replace({out}, '{raw}', '{entity}')"
+    return out
+
+
+TRENDING_CARDS_SQL = f"""
+{_T},
+v AS (SELECT *,
+        CASE WHEN stars_gained_1d IS NOT NULL AND stars_gained_1d <> 0 THEN CAST(stars_gained_1d AS DOUBLE)
+             ELSE stars_per_day END AS velocity,
+        CASE WHEN stars_gained_1d IS NOT NULL AND stars_gained_1d <> 0 THEN 'new stars today'
+             ELSE 'avg/day (lifetime)' END AS velocity_label
+      FROM t)
+SELECT repo_id, rank_by_velocity,
+       {_escaped("full_name")} AS full_name_text,
+       {_escaped("html_url")} AS html_url_text,
+       {_escaped('''CASE WHEN description IS NULL OR description = '' THEN 'No description available'
+                         WHEN length(description) > 120 THEN substr(description, 1, 117) || '...'
+                         ELSE description END''')} AS description_text,
+       {_escaped("coalesce(primary_language, 'Unknown')")} AS language_text,
+       {_escaped("activity_status")} AS activity_text,
+       CASE WHEN stars_count >= 1000000 THEN format('{{:.2f}}M', stars_count / 1000000.0)
+            WHEN stars_count >= 10000 THEN format('{{:.1f}}K', stars_count / 1000.0)
+            WHEN stars_count >= 1000 THEN format('{{:,}}', stars_count)
+            ELSE CAST(stars_count AS VARCHAR) END AS stars_text,
+       CASE WHEN velocity IS NULL THEN NULL
+            WHEN velocity < 0 THEN format('{{:.0f}}', velocity)
+            ELSE '+' || format('{{:.0f}}', velocity) END AS velocity_text,
+       velocity_label
+FROM v
+"""
+
+DAILY_REFRESH_SQL = f"""
+WITH raw AS ({INGEST_SEARCH_RESPONSES_SQL})
+SELECT count(*) AS total_repos, CAST(sum(stargazers_count) AS BIGINT) AS total_stars,
+       count(DISTINCT language) AS unique_languages, max(extracted_at) AS last_extracted
+FROM raw
+"""

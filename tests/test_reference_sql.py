@@ -75,6 +75,8 @@ CASES = {
     "repo_language_shares": (jobs.repo_language_shares, reports_sql.REPO_LANGUAGE_SHARES_SQL),
     "quality_report": (jobs.quality_report, reports_sql.QUALITY_REPORT_SQL),
     "top_languages": (jobs.top_languages, reports_sql.TOP_LANGUAGES_SQL),
+    "trending_cards": (jobs.trending_cards, reports_sql.TRENDING_CARDS_SQL),
+    "daily_refresh": (jobs.daily_refresh, reports_sql.DAILY_REFRESH_SQL),
 }
 
 
