@@ -104,16 +104,24 @@ def valid_pages(responses: DataFrame, per_page: int = PER_PAGE, max_pages: int =
     (or an unparsable body, read as empty) and everything after it are dropped, as
     are pages past ``max_pages`` and everything after a missing page number.  403
     responses are skipped; loads with any other error status give nothing.
+
+    Bodies are parsed where they are read: only the item count and the total
+    reach the shuffle, never the page text.
     """
     rows = _without_failed(_endpoint(responses, "search"), SEARCH_OK).filter(F.col("status") == 200)
-    pages = one_per_page(rows, ["load_id", "search_query"]).withColumn(
-        "parsed", F.from_json("body", SEARCH_PAGE)
+    parsed = F.from_json("body", SEARCH_PAGE)
+    sized = rows.select(
+        "load_id", "search_query", "page", "status", "extracted_at",
+        F.greatest(F.coalesce(F.size(parsed["items"]), F.lit(0)), F.lit(0)).cast("long").alias("item_count"),
+        parsed["total_count"].alias("total_count"),
     )
-    counted = pages.select(
-        "load_id", "search_query", "page", "extracted_at",
-        F.coalesce(F.size("parsed.items"), F.lit(0)).cast("long").alias("item_count"),
-        F.col("parsed.total_count").alias("total_count"),
-    ).withColumn("item_count", F.when(F.col("item_count") < 0, 0).otherwise(F.col("item_count")))
+    keys = ["load_id", "search_query", "page"]
+    counted = sized.groupBy(*keys).agg(
+        F.max_by(
+            F.struct("extracted_at", "item_count", "total_count"),
+            F.struct("extracted_at", "item_count", "total_count"),
+        ).alias("r")
+    ).select(*keys, "r.*")
     is_short = F.col("item_count") < per_page
     flagged = counted.withColumn("_read", _in_order(counted, ["load_id", "search_query"], is_short, max_pages))
     kept = flagged.filter(F.col("_read") & (F.col("item_count") > 0))
