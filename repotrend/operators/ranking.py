@@ -98,3 +98,13 @@ def rank_by_velocity(trending: DataFrame, buckets: int | None = None) -> DataFra
         "rank_by_velocity",
         buckets=buckets,
     )
+
+
+def rank_by_weekly_growth(trending: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Global position by seven-day gain descending (NULLs last), ties by ``repo_id``."""
+    return ordered_position(
+        trending,
+        [F.col("stars_gained_7d").desc_nulls_last(), F.col("repo_id").asc()],
+        "rank_by_weekly_growth",
+        buckets=buckets,
+    )

@@ -345,3 +345,10 @@ SELECT count(*) AS total_repos, CAST(sum(stargazers_count) AS BIGINT) AS total_s
        count(DISTINCT language) AS unique_languages, max(extracted_at) AS last_extracted
 FROM raw
 """
+
+WEEKLY_GROWTH_RANKING_SQL = f"""
+{_T}
+SELECT repo_id, full_name, ai_category, stars_count, stars_gained_7d, avg_daily_stars_7d,
+       row_number() OVER (ORDER BY stars_gained_7d DESC NULLS LAST, repo_id) AS rank_by_weekly_growth
+FROM t
+"""

@@ -291,6 +291,14 @@ def rank_by_velocity(spark: SparkSession, folder: str) -> DataFrame:
     return _trending(spark, folder).select("repo_id", "stars_gained_1d", "rank_by_velocity")
 
 
+def weekly_growth_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Trending repositories ranked by stars gained over about a week rather than one day."""
+    trending = _trending(spark, folder).select(
+        "repo_id", "full_name", "ai_category", "stars_count", "stars_gained_7d", "avg_daily_stars_7d"
+    )
+    return ranking.rank_by_weekly_growth(trending)
+
+
 def effective_velocity(spark: SparkSession, folder: str) -> DataFrame:
     return reports.effective_velocity(_trending(spark, folder))
 

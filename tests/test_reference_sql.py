@@ -77,6 +77,7 @@ CASES = {
     "top_languages": (jobs.top_languages, reports_sql.TOP_LANGUAGES_SQL),
     "trending_cards": (jobs.trending_cards, reports_sql.TRENDING_CARDS_SQL),
     "daily_refresh": (jobs.daily_refresh, reports_sql.DAILY_REFRESH_SQL),
+    "weekly_growth_ranking": (jobs.weekly_growth_ranking, reports_sql.WEEKLY_GROWTH_RANKING_SQL),
 }
 
 
