@@ -91,10 +91,9 @@ def _in_order(pages: DataFrame, request: Sequence[str], ends_here: Column, max_p
 
 
 def parsed_search_pages(responses: DataFrame) -> DataFrame:
-    """Status-200 search pages, one per (load, term, page), with the body parsed."""
-    rows = _endpoint(responses, "search").filter(F.col("status") == 200)
-    pages = one_per_page(rows, ["load_id", "search_query"])
-    return pages.withColumn("parsed", F.from_json("body", SEARCH_PAGE))
+    """Status-200 search pages with the body parsed; identical re-landed rows count once."""
+    rows = _endpoint(responses, "search").filter(F.col("status") == 200).dropDuplicates()
+    return rows.withColumn("parsed", F.from_json("body", SEARCH_PAGE))
 
 
 def valid_pages(responses: DataFrame, per_page: int = PER_PAGE, max_pages: int = SEARCH_MAX_PAGES) -> DataFrame:

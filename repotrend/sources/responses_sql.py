@@ -35,9 +35,7 @@ FROM walk
 
 _SEARCH_PAGES = """
 pages AS (
-  SELECT DISTINCT ON (load_id, search_query, page) load_id, search_query, page, extracted_at, body
-  FROM api_responses WHERE endpoint = 'search' AND status = 200
-  ORDER BY load_id, search_query, page, extracted_at DESC, body DESC),
+  SELECT DISTINCT * FROM api_responses WHERE endpoint = 'search' AND status = 200),
 items AS (
   SELECT load_id, search_query, page, extracted_at,
          unnest(range(CAST(json_array_length(body, '$.items') AS BIGINT))) AS position, body
