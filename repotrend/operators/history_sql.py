@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the star-history operators and the trending table.
+"""Expected-result SQL (DuckDB dialect) for the star-history operators and the trending table.
 
 Written as window queries (``row_number``, ``lag``) rather than the operators'
 grouped picks, so the two formulations check each other.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the language marts, report totals and roll-ups."""
+"""Expected-result SQL (DuckDB dialect) for the language marts, report totals and roll-ups."""
 
 from repotrend.operators.history_sql import TRENDING_REPOS_SQL
 from repotrend.operators.metrics_sql import GROWTH_METRICS_SQL, exact_round

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the staging and growth-metric operators.
+"""Expected-result SQL (DuckDB dialect) for the staging and growth-metric operators.
 
 Each constant states, as one independent query over the landed tables
 (registered as views under their table names), what the matching operator

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the report operators, the harvest and the merges."""
+"""Expected-result SQL (DuckDB dialect) for the report operators, the harvest and the merges."""
 
 from repotrend.operators.history_sql import _PREVIOUS_BODY, _REDUCED, STAR_GROWTH_SQL, TRENDING_REPOS_SQL
 from repotrend.operators.metrics_sql import CLOCK_SQL, GROWTH_METRICS_SQL, STAGE_REPOSITORIES_SQL, exact_round

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the merge, search and check operators."""
+"""Expected-result SQL (DuckDB dialect) for the merge, search and check operators."""
 
 UPSERT_REPOSITORIES_SQL = """
 WITH contenders AS (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the landed-response sources.
+"""Expected-result SQL (DuckDB dialect) for the landed-response sources.
 
 Paging is written as a recursive walk (page 1, then page n + 1 while the client
 would go on), an independent formulation of the window rules the Spark code

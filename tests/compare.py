@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark result with reference SQL run in DuckDB."""
+"""Helpers that compare a Spark result with expected-result SQL run in DuckDB."""
 
 from __future__ import annotations
 
