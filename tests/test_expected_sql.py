@@ -82,12 +82,12 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, small, name):
+def test_matches_expected_sql(spark, small, name):
     job, sql = CASES[name]
     assert_same(job(spark, small), duck(small), sql)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+def test_matches_expected_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
     assert_same(job(spark, odd_dir), duck(odd_dir), sql)
