@@ -9,9 +9,10 @@ micro-batches.  The state lives in two tables partitioned by ``snapshot_date``:
 * ``history``: the published history with the previous-snapshot columns.
 
 A batch folds its observations into the ``days`` partitions it touches, then
-rewrites the history partitions from the earliest touched day ``D`` to the latest
-touched day plus three, because a late row for ``D`` can change the previous
-snapshot of the three days after it.  Nothing is dropped for lateness, so no
+rewrites the history partitions ``D`` to ``D + 3`` of every touched day ``D``,
+because a row for ``D`` can change the previous snapshot of the three days after
+it; a late row for an old day therefore rewrites four partitions, not the whole
+span up to today.  Nothing is dropped for lateness, so no
 watermark is needed; both folds are max/min picks, so repeating a batch changes
 nothing.  Each rewrite reads only the partitions it needs and is checkpointed
 before it overwrites them.
@@ -72,14 +73,18 @@ class FoldBatch:
         self.eligible = eligible
         self.lookback = lookback_days
 
-    def _read_days(self, spark: SparkSession, first: dt.date, last: dt.date) -> DataFrame | None:
+    def _read_days(self, spark: SparkSession, wanted: list[dt.date]) -> DataFrame | None:
+        """The ``days`` rows of the wanted dates (partition-pruned), or None before the first write."""
         try:
             days = spark.read.parquet(self.state.days)
         except Exception as exc:  # the first batch finds no table yet
             if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
                 return None
             raise
-        return days.filter(F.col("snapshot_date").between(date_lit(first), date_lit(last)))
+        return days.filter(F.col("snapshot_date").isin([date_lit(d) for d in wanted]))
+
+    def _around(self, touched: list[dt.date], before: int, after: int) -> list[dt.date]:
+        return sorted({d + dt.timedelta(days=k) for d in touched for k in range(-before, after + 1)})
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
@@ -100,18 +105,19 @@ class FoldBatch:
         touched = [r["snapshot_date"] for r in partial.select("snapshot_date").distinct().collect()]
         if not touched:
             return
-        first, last = min(touched), max(touched)
 
-        existing = self._read_days(spark, first, last)
+        existing = self._read_days(spark, touched)
         rows = partial if existing is None else existing.select(*partial.columns).unionByName(partial)
         folded = _fold(rows).checkpoint(eager=True)
         overwrite_partitions(folded, self.state.days, "snapshot_date")
 
-        until = last + dt.timedelta(days=self.lookback)
-        context = self._read_days(spark, first - dt.timedelta(days=self.lookback), until)
+        # Each touched day D changes its own row and the previous-snapshot columns of D+1..D+3;
+        # those rows need the days back to D-3 as context.
+        affected = self._around(touched, 0, self.lookback)
+        context = self._read_days(spark, self._around(touched, self.lookback, self.lookback))
         rebuilt = (
             with_previous(context.drop("name_at"), self.lookback)
-            .filter(F.col("snapshot_date").between(date_lit(first), date_lit(until)))
+            .filter(F.col("snapshot_date").isin([date_lit(d) for d in affected]))
             .checkpoint(eager=True)
         )
         overwrite_partitions(rebuilt, self.state.history, "snapshot_date")
