@@ -11,8 +11,9 @@ error status contributes nothing, even pages of it that were merged in an
 earlier batch.  Each batch therefore keeps its valid hits and the loads it saw
 fail under its epoch number.  Normally the batch's hits are merged into the
 current raw table; when a batch reveals a failure of a load that already
-contributed, the raw table is rebuilt from the initial table and every kept
-hit of loads that have not failed.  Both paths end in a new raw version.
+contributed (looked up in a small per-epoch table of load ids), the raw table
+is rebuilt from the initial table and every kept hit of loads that have not
+failed.  Both paths end in a new raw version.
 """
 
 from __future__ import annotations
@@ -48,6 +49,10 @@ class IngestState:
     def failed(self) -> str:
         return f"{self.state_root}/failed"
 
+    @property
+    def loads(self) -> str:
+        return f"{self.state_root}/loads"
+
 
 def prepare(spark: SparkSession, state: IngestState, target: DataFrame) -> None:
     """Seed the raw table with ``target`` unless the stream already owns one."""
@@ -68,14 +73,19 @@ class MergeBatch:
         hits = ingestible_records(batch)
         failed_now = failed_loads(batch).select("load_id")
         hits.write.mode("overwrite").parquet(f"{state.hits}/epoch={epoch_id}")
+        spark.read.parquet(f"{state.hits}/epoch={epoch_id}").select("load_id").distinct().write.mode(
+            "overwrite"
+        ).parquet(f"{state.loads}/epoch={epoch_id}")
         failed_now.write.mode("overwrite").parquet(f"{state.failed}/epoch={epoch_id}")
 
         all_failed = spark.read.parquet(state.failed).select("load_id").distinct()
-        kept = spark.read.parquet(state.hits)
-        earlier = kept.filter(F.col("epoch") < epoch_id).select("load_id").distinct()
+        # One row per load and epoch: whether a load failing now already contributed is a
+        # lookup in this small table, not a scan of every kept hit.
+        earlier = spark.read.parquet(state.loads).filter(F.col("epoch") < epoch_id).select("load_id")
         revoked = earlier.join(spark.read.parquet(f"{state.failed}/epoch={epoch_id}"), "load_id", "left_semi")
 
         if revoked.limit(1).count() > 0:
+            kept = spark.read.parquet(state.hits)
             surviving = kept.drop("epoch").join(all_failed, "load_id", "left_anti")
             merged = upsert_by_key(spark.read.parquet(state.initial), surviving)
         else:
