@@ -20,6 +20,25 @@ def exact_round(num: str, den: str, places: int) -> str:
     )
 
 
+# The ten-category taxonomy as a CASE over search_query (exact, case-sensitive match).
+CATEGORY_CASE = """
+CASE WHEN search_query IN ('llm', 'large-language-model', 'gpt-5', 'claude-opus', 'gemini-pro', 'grok-xai',
+                           'kimi-k2', 'kimi-k2.5', 'deepseek-v3', 'qwen3', 'llama-4', 'glm-4',
+                           'mistral-lechat', 'open-source-llm', 'openai-api') THEN 'LLMs'
+     WHEN search_query IN ('langchain', 'langgraph', 'llamaindex', 'autogen', 'crewai', 'openclaw',
+                           'agentic-ai') THEN 'Agents & RAG'
+     WHEN search_query IN ('machine-learning', 'deep-learning', 'neural-network', 'fine-tuning',
+                           'lora-peft') THEN 'Machine Learning'
+     WHEN search_query IN ('nlp', 'natural-language-processing', 'transformers') THEN 'NLP'
+     WHEN search_query IN ('computer-vision', 'multimodal-ai') THEN 'Vision & Multimodal'
+     WHEN search_query IN ('pytorch', 'tensorflow', 'keras', 'jax') THEN 'Deep Learning Frameworks'
+     WHEN search_query IN ('vector-database', 'rag', 'mlops') THEN 'Infrastructure & Tools'
+     WHEN search_query IN ('huggingface') THEN 'AI Platforms & Hubs'
+     WHEN search_query IN ('ollama') THEN 'Local LLM Deployment'
+     WHEN search_query IN ('artificial-intelligence', 'ai') THEN 'General AI'
+     ELSE 'Other' END
+"""
+
 STAGE_REPOSITORIES_SQL = f"""
 WITH clock AS ({CLOCK_SQL})
 SELECT id AS repo_id, full_name, name AS repo_name, owner__login AS owner, owner__type AS owner_type,
@@ -53,21 +72,7 @@ SELECT repo_id, full_name, repo_name, owner, owner_type, description, html_url,
             WHEN clock.as_of - CAST(pushed_at AS DATE) <= 90 THEN 'Moderate'
             ELSE 'Stale' END AS activity_status,
        is_fork, is_archived, search_query,
-       CASE WHEN search_query IN ('llm', 'large-language-model', 'gpt-5', 'claude-opus', 'gemini-pro',
-                                  'grok-xai', 'kimi-k2', 'kimi-k2.5', 'deepseek-v3', 'qwen3', 'llama-4',
-                                  'glm-4', 'mistral-lechat', 'open-source-llm', 'openai-api') THEN 'LLMs'
-            WHEN search_query IN ('langchain', 'langgraph', 'llamaindex', 'autogen', 'crewai', 'openclaw',
-                                  'agentic-ai') THEN 'Agents & RAG'
-            WHEN search_query IN ('machine-learning', 'deep-learning', 'neural-network', 'fine-tuning',
-                                  'lora-peft') THEN 'Machine Learning'
-            WHEN search_query IN ('nlp', 'natural-language-processing', 'transformers') THEN 'NLP'
-            WHEN search_query IN ('computer-vision', 'multimodal-ai') THEN 'Vision & Multimodal'
-            WHEN search_query IN ('pytorch', 'tensorflow', 'keras', 'jax') THEN 'Deep Learning Frameworks'
-            WHEN search_query IN ('vector-database', 'rag', 'mlops') THEN 'Infrastructure & Tools'
-            WHEN search_query IN ('huggingface') THEN 'AI Platforms & Hubs'
-            WHEN search_query IN ('ollama') THEN 'Local LLM Deployment'
-            WHEN search_query IN ('artificial-intelligence', 'ai') THEN 'General AI'
-            ELSE 'Other' END AS ai_category,
+       {CATEGORY_CASE} AS ai_category,
        created_at, updated_at, pushed_at, extracted_at
 FROM staged, clock
 WHERE is_fork = false AND is_archived = false
@@ -89,3 +94,7 @@ SELECT id AS repo_id, stargazers_count AS stars_count, forks_count,
        {exact_round("stargazers_count", "forks_count", 2)} AS star_to_fork_ratio
 FROM repositories
 """
+
+CATEGORIZE_SQL = f"""
+SELECT id AS repo_id, search_query, {CATEGORY_CASE} AS ai_category FROM repositories
+"""

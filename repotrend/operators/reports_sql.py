@@ -352,3 +352,33 @@ SELECT repo_id, full_name, ai_category, stars_count, stars_gained_7d, avg_daily_
        row_number() OVER (ORDER BY stars_gained_7d DESC NULLS LAST, repo_id) AS rank_by_weekly_growth
 FROM t
 """
+
+RANK_IN_CATEGORY_SQL = f"""
+{_GM}
+SELECT repo_id, ai_category, stars_count,
+       row_number() OVER (PARTITION BY ai_category ORDER BY stars_count DESC NULLS LAST, repo_id) AS rank_in_category
+FROM gm
+"""
+
+RANK_BY_VELOCITY_SQL = f"""
+{_T}
+SELECT repo_id, stars_gained_1d, rank_by_velocity FROM t
+"""
+
+HEALTH_REPORT_SQL = f"""
+{_GM}, clock AS ({CLOCK_SQL}),
+newest AS (SELECT max(extracted_at) AS t FROM repositories),
+sample AS (SELECT full_name FROM gm ORDER BY stars_count DESC NULLS LAST, repo_id LIMIT 1)
+SELECT 'Raw repositories' AS name, count(*) > 0 AS passed, CAST(count(*) AS VARCHAR) AS value FROM repositories
+UNION ALL SELECT 'Dim repositories', count(*) > 0, CAST(count(*) AS VARCHAR) FROM gm
+UNION ALL SELECT 'Trending repos', count(*) > 0, CAST(count(*) AS VARCHAR) FROM gm
+UNION ALL SELECT 'Language trends', count(DISTINCT primary_language) > 0, CAST(count(DISTINCT primary_language) AS VARCHAR)
+          FROM gm
+UNION ALL SELECT 'Data freshness (< 24h)',
+          coalesce(t > (SELECT CAST(as_of AS TIMESTAMP) + INTERVAL 12 HOUR - INTERVAL 24 HOUR FROM clock), false),
+          CASE WHEN t IS NULL THEN NULL
+               WHEN microsecond(t) % 1000000 = 0 THEN strftime(t, '%Y-%m-%d %H:%M:%S')
+               ELSE strftime(t, '%Y-%m-%d %H:%M:%S.%f') END
+          FROM newest
+UNION ALL SELECT 'Sample repo structure', (SELECT count(*) FROM sample) > 0, (SELECT full_name FROM sample)
+"""

@@ -78,6 +78,10 @@ CASES = {
     "trending_cards": (jobs.trending_cards, reports_sql.TRENDING_CARDS_SQL),
     "daily_refresh": (jobs.daily_refresh, reports_sql.DAILY_REFRESH_SQL),
     "weekly_growth_ranking": (jobs.weekly_growth_ranking, reports_sql.WEEKLY_GROWTH_RANKING_SQL),
+    "rank_in_category": (jobs.rank_in_category, reports_sql.RANK_IN_CATEGORY_SQL),
+    "rank_by_velocity": (jobs.rank_by_velocity, reports_sql.RANK_BY_VELOCITY_SQL),
+    "categorize": (jobs.categorize, metrics_sql.CATEGORIZE_SQL),
+    "health_report": (jobs.health_report, reports_sql.HEALTH_REPORT_SQL),
 }
 
 
