@@ -382,3 +382,34 @@ UNION ALL SELECT 'Data freshness (< 24h)',
           FROM newest
 UNION ALL SELECT 'Sample repo structure', (SELECT count(*) FROM sample) > 0, (SELECT full_name FROM sample)
 """
+
+FAILED_LOADS_SQL = """
+SELECT load_id, list_sort(list(DISTINCT status)) AS error_statuses, count(*) AS responses
+FROM api_responses WHERE endpoint = 'search' AND status NOT IN (200, 403)
+GROUP BY load_id
+"""
+
+WEEKLY_REFRESH_SQL = f"""
+WITH kept AS ({VALID_PAGES_SQL}),
+flat AS (WITH {_SEARCH_PAGES} SELECT {_FLAT_COLUMNS}, page FROM item),
+hits AS (SELECT f.* EXCLUDE (page) FROM flat f
+         WHERE EXISTS (SELECT 1 FROM kept k WHERE k.load_id = f.load_id AND k.search_query = f.search_query
+                                               AND k.page = f.page)),
+latest AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY search_query, id ORDER BY extracted_at DESC, load_id DESC) AS rn
+  FROM hits) WHERE rn = 1),
+capped AS (SELECT l.* FROM (
+  SELECT latest.*, t.max_repos,
+         row_number() OVER (PARTITION BY latest.search_query
+                            ORDER BY stargazers_count DESC NULLS LAST, id) AS rn
+  FROM latest JOIN search_terms t ON t.term = latest.search_query) l
+  WHERE l.rn <= l.max_repos),
+contenders AS (SELECT *, 0 AS from_batch FROM repositories
+               UNION ALL BY NAME SELECT * EXCLUDE (rn, max_repos), 1 AS from_batch FROM capped),
+raw AS (SELECT * EXCLUDE (rn, from_batch) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY extracted_at DESC, search_query DESC, from_batch DESC) AS rn
+  FROM contenders) WHERE rn = 1)
+SELECT count(*) AS total_repos, CAST(sum(stargazers_count) AS BIGINT) AS total_stars,
+       count(DISTINCT language) AS unique_languages, max(extracted_at) AS last_extracted
+FROM raw
+"""

@@ -82,6 +82,8 @@ CASES = {
     "rank_by_velocity": (jobs.rank_by_velocity, reports_sql.RANK_BY_VELOCITY_SQL),
     "categorize": (jobs.categorize, metrics_sql.CATEGORIZE_SQL),
     "health_report": (jobs.health_report, reports_sql.HEALTH_REPORT_SQL),
+    "failed_loads": (jobs.failed_loads, reports_sql.FAILED_LOADS_SQL),
+    "weekly_refresh": (jobs.weekly_refresh, reports_sql.WEEKLY_REFRESH_SQL),
 }
 
 
