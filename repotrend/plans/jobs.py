@@ -28,7 +28,6 @@ from repotrend.sources import responses as resp
 from repotrend.sources.tables import (
     new_run_folder,
     publish,
-    read_current,
     read_table,
     write_version,
 )
@@ -136,20 +135,18 @@ def ingest_search_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every valid search page into the raw table; the merged table is written and read back."""
     responses = _responses(spark, folder)
     root = new_run_folder(spark, "ingest") + "/repositories"
-    write_version(_raw(spark, folder), root)
-    merged = upsert_by_key(read_current(spark, root), resp.ingestible_records(responses))
-    write_version(merged, root)
+    current = spark.read.parquet(write_version(_raw(spark, folder), root))
+    merged = spark.read.parquet(write_version(upsert_by_key(current, resp.ingestible_records(responses)), root))
     write_version(resp.failed_loads(responses), root + "_failed_loads")
-    return read_current(spark, root)
+    return merged
 
 
 def upsert_repositories(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the latest hit batch into the raw table, written to a new version and switched over."""
     root = new_run_folder(spark, "upsert") + "/repositories"
-    write_version(_raw(spark, folder), root)
-    merged = upsert_by_key(read_current(spark, root), read_table(spark, folder, "repo_hits"))
-    write_version(merged, root)
-    return read_current(spark, root)
+    current = spark.read.parquet(write_version(_raw(spark, folder), root))
+    merged = upsert_by_key(current, read_table(spark, folder, "repo_hits"))
+    return spark.read.parquet(write_version(merged, root))
 
 
 # --- history ------------------------------------------------------------------
@@ -264,8 +261,7 @@ def growth_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def dim_repositories(spark: SparkSession, folder: str) -> DataFrame:
     """Write the dimension as a new version (replacing the previous one) and read it back."""
     root = new_run_folder(spark, "marts") + "/dim_repositories"
-    write_version(_dim(spark, folder), root)
-    return read_current(spark, root)
+    return spark.read.parquet(write_version(_dim(spark, folder), root))
 
 
 # --- marts and rankings -------------------------------------------------------
@@ -273,8 +269,7 @@ def dim_repositories(spark: SparkSession, folder: str) -> DataFrame:
 def trending_repos(spark: SparkSession, folder: str) -> DataFrame:
     """Write the trending table as a new version and read it back."""
     root = new_run_folder(spark, "marts") + "/trending_repos"
-    write_version(_trending(spark, folder), root)
-    return read_current(spark, root)
+    return spark.read.parquet(write_version(_trending(spark, folder), root))
 
 
 def trending_plan(spark: SparkSession, folder: str) -> DataFrame:
@@ -346,8 +341,7 @@ def top_repos_per_language(spark: SparkSession, folder: str) -> DataFrame:
 def language_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Write the language mart as a new version and read it back."""
     root = new_run_folder(spark, "marts") + "/language_trends"
-    write_version(marts.language_trends(_metrics(spark, folder)), root)
-    return read_current(spark, root)
+    return spark.read.parquet(write_version(marts.language_trends(_metrics(spark, folder)), root))
 
 
 def language_ranks(spark: SparkSession, folder: str) -> DataFrame:
@@ -477,8 +471,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     growth = hist.star_growth(_snapshots(spark, folder), clock.as_of)
     report = quality.quality_report(_raw(spark, folder), staged, _snapshots(spark, folder), growth, clock.now)
     root = new_run_folder(spark, "checks") + "/quality_report"
-    write_version(report, root)
-    return read_current(spark, root)
+    return spark.read.parquet(write_version(report, root))
 
 
 def health_report(spark: SparkSession, folder: str) -> DataFrame:
