@@ -344,3 +344,29 @@ def test_reference_rows_through_the_metrics(spark):
     assert (trends["avg_forks"], trends["avg_stars_per_day"], trends["avg_repo_age_days"]) == (23333.0, 52.39, 2470.0)
     assert trends["top_5_repos"] == ["huggingface/transformers", "langchain-ai/langchain", "pytorch/pytorch"]
     assert trends["pct_of_total_stars"] == 100.0 and trends["median_stars"] == 95000
+
+
+def test_results_ignore_input_partitioning(spark):
+    snaps = _snapshots(spark, GROWTH_CASES)
+    one = sorted(hist.star_growth(snaps.repartition(1), AS_OF).collect())
+    many = sorted(hist.star_growth(snaps.repartition(7, "snapshot_date"), AS_OF).collect())
+    assert one == many
+    ranked = [
+        sorted(ordered_position(hist.star_growth(s, AS_OF), [F.col("current_stars").desc(), F.col("repo_id")],
+                                "pos", buckets=4).collect())
+        for s in (snaps.coalesce(1), snaps.repartition(5))
+    ]
+    assert ranked[0] == ranked[1]
+
+
+def test_page_past_the_end_shows_the_last_page(spark):
+    # 32 made-up trending rows: pages of 15 give 3 pages, the last holding 2 rows.
+    rows = [(i, f"o/r{i}", 100 - i, 32 - i, i) for i in range(1, 33)]
+    trending = spark.createDataFrame(
+        rows, "repo_id bigint, full_name string, stars_count bigint, stars_gained_1d bigint, rank_by_velocity bigint"
+    )
+    page = reports.trending_page(trending, page=9, page_size=15).collect()
+    assert [r["rank_by_velocity"] for r in page] == [31, 32]
+    assert (page[0]["shown_page"], page[0]["total_items"], page[0]["total_pages"]) == (2, 32, 3)
+    first = reports.trending_page(trending, page=0, page_size=15).collect()
+    assert [r["rank_by_velocity"] for r in first] == list(range(1, 16))
