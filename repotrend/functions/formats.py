@@ -30,11 +30,6 @@ def round_half_away(value: Column, places: int) -> Column:
     return F.round(value, places).cast("double")
 
 
-def mean_rounded(total: Column, count: Column, places: int) -> Column:
-    """Exact mean of an integer column from its sum and count, rounded half away from zero."""
-    return ratio_rounded(total, count, places)
-
-
 def html_escaped(text: Column) -> Column:
     """Escape ``& < > " '`` for HTML, ampersand first so no entity is escaped twice."""
     out = F.replace(text, F.lit("&"), F.lit("&amp;"))

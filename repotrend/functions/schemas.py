@@ -109,4 +109,3 @@ HISTORY_COLUMNS = (
     ("days_since_last_snapshot", "bigint"),
     ("stars_gained_1d", "bigint"),
 )
-HISTORY_ADDED = ("snapshot_time", "previous_stars", "previous_date", "days_since_last_snapshot", "stars_gained_1d")

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repotrend.functions.formats import date_lit, ntz, ratio_rounded
-from repotrend.functions.schemas import HISTORY_ADDED, HISTORY_COLUMNS
+from repotrend.functions.schemas import HISTORY_COLUMNS
 
 LOOKBACK_DAYS = 3
 HORIZONS = (7, 30)
@@ -328,7 +328,7 @@ def evolve_history(history: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "BACKFILL_COLUMNS", "HISTORY_ADDED", "backfill_carry_forward", "backfill_star_history",
+    "BACKFILL_COLUMNS", "backfill_carry_forward", "backfill_star_history",
     "daily_snapshot", "daily_star_counts", "eligible_days", "eligible_ids", "evolve_history",
     "nearest_snapshot", "previous_snapshot", "star_growth", "with_previous",
 ]

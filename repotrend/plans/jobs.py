@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from repotrend.operators import history as hist
 from repotrend.operators import marts, metrics, quality, ranking, reports, search
-from repotrend.operators.merge import merge_snapshots as merge_into_history
 from repotrend.operators.merge import upsert_by_key
 from repotrend.plans import refresh as runs
 from repotrend.sources import responses as resp
@@ -184,14 +183,6 @@ def merge_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return runs.read_history(spark, warehouse)
 
 
-def merged_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The same merge as a single lazy plan, without writing."""
-    clock = run_clock(spark, folder)
-    history = hist.evolve_history(_snapshots(spark, folder))
-    batch = hist.daily_snapshot(_metrics(spark, folder, clock), history, clock.as_of, clock.now)
-    return merge_into_history(history, batch, clock.as_of)
-
-
 def backfill_star_history(spark: SparkSession, folder: str) -> DataFrame:
     return hist.backfill_star_history(read_table(spark, folder, "star_observations"), _raw(spark, folder))
 

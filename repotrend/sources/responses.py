@@ -46,10 +46,6 @@ def _is_object(body: Column) -> Column:
     return F.json_object_keys(body).isNotNull()
 
 
-def _is_array(body: Column) -> Column:
-    return F.json_array_length(body).isNotNull()
-
-
 def one_per_page(rows: DataFrame, request: Sequence[str]) -> DataFrame:
     """Reduce re-landed copies to one row per (request, page, status).
 
