@@ -107,9 +107,7 @@ def refresh(
 
     incoming = resp.ingestible_records(responses) if hits is None else hits
     merged = upsert_by_key(read_current(spark, warehouse.raw), incoming)
-    write_version(merged, warehouse.raw)
-
-    raw = read_current(spark, warehouse.raw)
+    raw = spark.read.parquet(write_version(merged, warehouse.raw))
     staged = metrics.stage_repositories(raw, as_of)
     growth_input = metrics.growth_metrics(staged, as_of)
 
