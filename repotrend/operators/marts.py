@@ -217,3 +217,16 @@ def approx_unique_owners(metrics: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("repo_count"),
         F.approx_count_distinct("owner", rsd).alias("approx_unique_owners"),
     )
+
+
+def momentum_shift(trending: DataFrame) -> DataFrame:
+    """Recent against lifetime pace: the seven-day average gain per day over lifetime stars per day.
+
+    Above 1 a repository is gaining stars faster now than over its life so far.
+    NULL when either rate is missing or the lifetime rate is 0.  A projection of
+    the trending table; no shuffle.
+    """
+    return trending.select(
+        "repo_id", "full_name", "ai_category", "stars_count", "avg_daily_stars_7d", "stars_per_day",
+        F.try_divide(F.col("avg_daily_stars_7d"), F.col("stars_per_day")).alias("momentum_ratio"),
+    )

@@ -413,3 +413,10 @@ SELECT count(*) AS total_repos, CAST(sum(stargazers_count) AS BIGINT) AS total_s
        count(DISTINCT language) AS unique_languages, max(extracted_at) AS last_extracted
 FROM raw
 """
+
+MOMENTUM_SHIFT_SQL = f"""
+{_T}
+SELECT repo_id, full_name, ai_category, stars_count, avg_daily_stars_7d, stars_per_day,
+       CASE WHEN stars_per_day = 0 THEN NULL ELSE avg_daily_stars_7d / stars_per_day END AS momentum_ratio
+FROM t
+"""

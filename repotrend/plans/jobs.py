@@ -285,6 +285,11 @@ def weekly_growth_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.rank_by_weekly_growth(trending)
 
 
+def momentum_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Trending repositories with their recent (seven-day) pace against their lifetime pace."""
+    return marts.momentum_shift(_trending(spark, folder))
+
+
 def effective_velocity(spark: SparkSession, folder: str) -> DataFrame:
     return reports.effective_velocity(_trending(spark, folder))
 

@@ -84,6 +84,7 @@ CASES = {
     "health_report": (jobs.health_report, reports_sql.HEALTH_REPORT_SQL),
     "failed_loads": (jobs.failed_loads, reports_sql.FAILED_LOADS_SQL),
     "weekly_refresh": (jobs.weekly_refresh, reports_sql.WEEKLY_REFRESH_SQL),
+    "momentum_shift": (jobs.momentum_shift, reports_sql.MOMENTUM_SHIFT_SQL),
 }
 
 
