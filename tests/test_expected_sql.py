@@ -17,7 +17,7 @@ CASES = {
     "previous_snapshot": (jobs.previous_snapshot, history_sql.PREVIOUS_SNAPSHOT_SQL),
     "nearest_snapshot": (jobs.nearest_snapshot, history_sql.NEAREST_SNAPSHOT_SQL),
     "star_growth": (jobs.star_growth, history_sql.STAR_GROWTH_SQL),
-    "trending_repos": (jobs.trending_plan, history_sql.TRENDING_REPOS_SQL),
+    "trending_repos": (jobs.trending_repos, history_sql.TRENDING_REPOS_SQL),
     "daily_star_counts": (jobs.daily_star_counts, history_sql.DAILY_STAR_COUNTS_SQL),
     "backfill_star_history": (jobs.backfill_star_history, history_sql.BACKFILL_STAR_HISTORY_SQL),
     "backfill_history_carry_forward": (jobs.backfill_history_carry_forward, history_sql.BACKFILL_CARRY_FORWARD_SQL),
