@@ -43,7 +43,22 @@ def map_texts(
                 [f.name for f in fields],
             )
 
-    return docs.select(*keep, column).mapInArrow(run, T.StructType(fields))
+    return docs.select(*dict.fromkeys((*keep, column))).mapInArrow(run, T.StructType(fields))
+
+
+def filter_texts(docs: DataFrame, begin: Callable[[], Callable[[pa.Array], np.ndarray]]) -> DataFrame:
+    """The rows of ``docs``, with all their columns, for whose ``text`` a function gives True.
+
+    ``begin`` runs once in each task and returns that function, which judges a
+    slice of texts at a time.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        judge = begin()
+        for batch in slices(batches, "text"):
+            yield batch.filter(pa.array(judge(batch.column("text")), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def strings(column: pa.Array) -> list[str]:
