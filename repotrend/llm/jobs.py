@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repotrend.llm import packing, pieces, sharding, simhash
+from repotrend.llm import html_text, language, packing, pieces, quality, sharding, simhash, toxicity
 from repotrend.sources.tables import read_table
 
 
@@ -42,3 +42,44 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold, from the checksum of its id; a null id is in none."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def language_model(docs: DataFrame) -> language.LanguageFilter:
+    """Learned from four fifths of the labelled documents; the rest stay unseen, to measure it on."""
+    return language.fit_languages(docs.where(_fold(5) != 0))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Learned from two thirds of the labelled documents; the rest stay unseen, to measure it on."""
+    return toxicity.fit_toxicity(docs, labels.where(_fold(3) != 1))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language; those the model has not seen are ``held_out``."""
+    docs = read_table(spark, folder, "documents")
+    found = language.predict_languages(docs, language_model(docs))
+    return found.select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity and the examples it was judged by; those the model has not seen are ``held_out``."""
+    docs = read_table(spark, folder, "documents")
+    found = toxicity.score_toxicity(docs, toxicity_model(docs, read_table(spark, folder, "labels")))
+    held_out = F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out")
+    return found.select("doc_id", held_out, "score", "predicted", "evidence")
+
+
+def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text statistics, and whether the quality rules keep it."""
+    docs = read_table(spark, folder, "documents")
+    return quality.apply_rules(docs, quality.fit_quality(docs, read_table(spark, folder, "labels")))
+
+
+def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every page, with its block, list and table layout."""
+    return html_text.extract_text(read_table(spark, folder, "pages"))

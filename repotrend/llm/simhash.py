@@ -116,11 +116,11 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4
     first text key stays.
     """
     groups = near_duplicates(docs, shingle, max_bits)
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")
-    group = F.coalesce(F.col("component_id").cast("string"), F.col("fingerprint"))
-    kept = groups.groupBy(group.alias("group")).agg(first).select(
+    apart = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key"))
+    kept = groups.groupBy("component_id", apart.alias("apart")).agg(first.alias("first")).select(
         F.col("first.doc_id").alias("kept_id"), F.col("first.text_key").alias("kept_key")
     )
-    keyed = docs.withColumn("kept_key", F.xxhash64("text")).withColumn("kept_id", F.col("doc_id"))
-    same = keyed["kept_id"].eqNullSafe(kept["kept_id"]) & (keyed["kept_key"] == kept["kept_key"])
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["kept_id", "kept_key"]).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"))
+    same = rows["id"].eqNullSafe(kept["kept_id"]) & (rows["key"] == kept["kept_key"])
+    return rows.join(kept, same, "left_semi").dropDuplicates(["id", "key"]).select("row.*")
