@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from math import log
 
 import numpy as np
@@ -31,6 +32,8 @@ STEMS = (3, 4, 5, 6, 7)
 EVERY_TEXT = 8.0
 BLOCK = 64
 NEIGHBOURS = 15
+#: Words, and different sets of terms, that one Python worker remembers.
+REMEMBERED = 300_000
 TOXIC_FROM = 0.7
 _words = re.compile(r"[^\W\d_]+").findall
 
@@ -45,10 +48,13 @@ class ExampleIndex:
 
     def __init__(self, vectors: list[dict[int, float]], terms: int):
         self.size, blocks = len(vectors), -(-len(vectors) // BLOCK)
+        # Examples with the same main terms share blocks, so that few blocks can hold a near one.
+        main = [sorted(vector, key=lambda term: (-vector[term], term))[:4] for vector in vectors]
+        self._places = np.array(sorted(range(len(vectors)), key=main.__getitem__), np.int64)
         self.limits = np.zeros((terms, blocks), np.float64)
         postings: list[list[tuple[int, float]]] = [[] for _ in range(terms)]
-        for example, vector in enumerate(vectors):
-            for term, weight in vector.items():
+        for example, place in enumerate(self._places.tolist()):
+            for term, weight in vectors[place].items():
                 postings[term].append((example, weight))
                 self.limits[term, example // BLOCK] = max(self.limits[term, example // BLOCK], weight)
         self._examples = [np.array([e for e, _ in held], np.int64) for held in postings]
@@ -70,15 +76,31 @@ class ExampleIndex:
             for term, weight in vector.items():
                 a, b = self._cuts[term][block], self._cuts[term][block + 1]
                 held[self._examples[term][a:b] - block * BLOCK] += weight * self._weights[term][a:b]
-            if 0 <= without - block * BLOCK < BLOCK:
-                held[without - block * BLOCK] = 0
             here = np.flatnonzero(held)
-            found, cosines = np.concatenate((found, here + block * BLOCK)), np.concatenate((cosines, held[here]))
+            examples = self._places[here + block * BLOCK]
+            used = examples != without
+            found, cosines = np.concatenate((found, examples[used])), np.concatenate((cosines, held[here][used]))
             order = np.lexsort((found, -cosines))[:number]
             found, cosines = found[order], cosines[order]
         return found, cosines
 
 
+class _KnownWords(dict):
+    """The model's terms in each word, looked up once for every different word."""
+
+    def __init__(self, terms: Iterable[str]):
+        self._terms = frozenset(terms)
+
+    def __missing__(self, word: str) -> tuple[str, ...]:
+        if len(self) > REMEMBERED:
+            self.clear()
+        found = self[word] = tuple(term for term in terms_of(word) if term in self._terms)
+        return found
+
+    def __reduce__(self) -> tuple:
+        return _KnownWords, (self._terms,)
+
+
 class ToxicityModel:
     """Terms, labelled examples and the curve from votes to probabilities."""
 
@@ -86,7 +108,7 @@ class ToxicityModel:
         """``rows``: id, label and term counts of each example; ``share``: how many documents an example of a label stands for."""
         self._number = {term: k for k, term in enumerate(weights)}
         self._idf = list(weights.values())
-        self._heads = {term.rstrip("-")[: STEMS[0]] for term in weights}
+        self._known = _KnownWords(weights)
         self.ids = np.array([doc for doc, _, _ in rows], np.int64)
         self._toxic = np.array([label for _, label, _ in rows], np.float64)
         vectors = [self._vector(counts) for _, _, counts in rows]
@@ -94,7 +116,7 @@ class ToxicityModel:
         votes = np.array([self._vote(vector, k)[0] for k, vector in enumerate(vectors)])
         stands_for = np.array([share[label] for _, label, _ in rows])
         self._curve = calibrated(votes, self._toxic, stands_for) if rows else (0.0, -30.0)
-        self._without_terms = self._judged({})
+        self._judged: dict[frozenset, tuple[float, list[int]]] = {}
 
     def _vector(self, counts: dict[str, int]) -> dict[int, float]:
         held = {self._number[t]: (1 + log(n)) * self._idf[self._number[t]] for t, n in counts.items() if t in self._number}
@@ -108,15 +130,16 @@ class ToxicityModel:
 
     def score(self, text: str) -> tuple[float, list[int]]:
         """The probability that a text is toxic, and the ids of the examples that voted, nearest first."""
-        heads, size = self._heads, STEMS[0]
-        counts = Counter(term for word in _words(text.lower()) if word[:size] in heads for term in terms_of(word))
-        known = {term: number for term, number in counts.items() if term in self._number}
-        return self._judged(known) if known else self._without_terms
-
-    def _judged(self, counts: dict[str, int]) -> tuple[float, list[int]]:
-        vote, near = self._vote(self._vector(counts))
-        slope, offset = self._curve
-        return float(1 / (1 + np.exp(-np.clip(slope * vote + offset, -30, 30)))), self.ids[near].tolist()
+        counts = Counter(chain.from_iterable(map(self._known.__getitem__, _words(text.lower()))))
+        key = frozenset(counts.items())
+        if key not in self._judged:
+            if len(self._judged) > REMEMBERED:
+                self._judged.clear()
+            vote, near = self._vote(self._vector(counts))
+            slope, offset = self._curve
+            chance = 1 / (1 + np.exp(-np.clip(slope * vote + offset, -30, 30)))
+            self._judged[key] = float(chance), self.ids[near].tolist()
+        return self._judged[key]
 
 
 def fit_toxicity(
