@@ -178,8 +178,8 @@ def flatten_records(responses: DataFrame) -> DataFrame:
 
 def ingestible_records(responses: DataFrame) -> DataFrame:
     """Raw rows from the pages ``valid_pages`` keeps, failed loads excluded: the input of the merge."""
-    kept = valid_pages(responses).select("load_id", "search_query", "page")
-    pages = parsed_search_pages(responses).join(kept, ["load_id", "search_query", "page"], "left_semi")
+    keys = ["load_id", "search_query", "page", "extracted_at"]  # of a page fetched twice only the copy that counts
+    pages = parsed_search_pages(responses).join(valid_pages(responses).select(*keys), keys, "left_semi")
     return _raw_rows(_exploded_items(pages))
 
 
