@@ -92,9 +92,7 @@ def date_lit(value) -> Column:
 def utc_timestamp(iso_text: Column) -> Column:
     """Parse ISO-8601 text such as ``2026-05-01T09:51:52Z`` to a zone-less UTC timestamp.
 
-    The instant is parsed with its zone and then shifted from the session zone to
-    UTC wall-clock time, so the result does not depend on the session setting.
-    Unparsable text gives NULL.
+    The text is in UTC, so its wall-clock time is taken as it stands and the
+    session's zone plays no part. Unparsable text gives NULL.
     """
-    instant = F.try_to_timestamp(iso_text)
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), instant.cast("timestamp_ntz"))
+    return iso_text.try_cast("timestamp_ntz")
