@@ -283,7 +283,7 @@ def backfill_carry_forward(
     days = eligible_days(observations, raw)
     dates = run_dates.select(F.col("snapshot_date").alias("run_date")).distinct()
     spans = days.groupBy("repo_id").agg(F.min("snapshot_date").alias("first_day"))
-    calendar = spans.select(
+    calendar = spans.where(F.col("first_day") <= date_lit(until)).select(
         "repo_id", F.explode(F.sequence(F.col("first_day"), date_lit(until))).alias("run_date")
     ).join(F.broadcast(dates), "run_date")
 
