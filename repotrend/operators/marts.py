@@ -211,11 +211,11 @@ def growth_by_category(trending: DataFrame) -> DataFrame:
     return growth_by(trending, "ai_category", "ai_category")
 
 
-def approx_unique_owners(metrics: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct owners per known language from a mergeable HyperLogLog++ sketch."""
+def approx_unique_owners(metrics: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Distinct owners per known language from a mergeable HyperLogLog sketch, which counts small sets exactly."""
     return _known_language(metrics).groupBy("language").agg(
         F.count(F.lit(1)).alias("repo_count"),
-        F.approx_count_distinct("owner", rsd).alias("approx_unique_owners"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("owner", log_buckets)), F.lit(0)).alias("approx_unique_owners"),
     )
 
 
