@@ -8,17 +8,12 @@ re-scoped without calling the service.
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repotrend.functions.formats import date_lit
 
-# Largest number of terms broadcast at once when matching; longer lists are
-# matched in several broadcast passes, so the broadcast stays bounded.
-TERMS_PER_BROADCAST = 1000
-
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
 
@@ -50,9 +45,8 @@ def match_terms(catalog: DataFrame, terms: DataFrame, extra: tuple[str, ...] = (
     """Pairs (term, id) where the lower-cased term occurs in the lower-cased name,
     description or any topic of the repository.
 
-    Substring matching has no join key, so the term list is broadcast and each
-    catalog partition is scanned once per pass; the list is split into passes
-    of at most ``TERMS_PER_BROADCAST`` terms, keeping every broadcast bounded.
+    Substring matching has no join key, so every repository meets every term;
+    Spark broadcasts the shorter side if its size allows.
     """
     texts = catalog.select(
         "id",
@@ -62,22 +56,13 @@ def match_terms(catalog: DataFrame, terms: DataFrame, extra: tuple[str, ...] = (
         F.transform("topics", lambda t: F.lower(t)).alias("_topics"),
     )
     term_rows = terms.select("term").distinct().withColumn("_needle", F.lower("term"))
-    n_terms = term_rows.count()
-    passes = max(1, math.ceil(n_terms / TERMS_PER_BROADCAST))
     needle = F.col("_needle")
     hit = (
         F.col("_name").contains(needle)
         | F.col("_desc").contains(needle)
         | F.coalesce(F.exists("_topics", lambda t: t.contains(needle)), F.lit(False))
     )
-    out = None
-    for part in range(passes):
-        chunk = term_rows if passes == 1 else term_rows.filter(
-            F.pmod(F.xxhash64("term"), F.lit(passes)) == part
-        )
-        matched = texts.join(F.broadcast(chunk), hit, "inner").select("term", "id", *extra)
-        out = matched if out is None else out.unionByName(matched)
-    return out
+    return texts.join(term_rows, hit, "inner").select("term", "id", *extra)
 
 
 def latest_hits(hits: DataFrame) -> DataFrame:
