@@ -136,9 +136,11 @@ def weekly_hits(responses: DataFrame, terms: DataFrame) -> DataFrame:
     """
     records = resp.ingestible_records(responses)
     caps = terms.select(F.col("term").alias("search_query"), F.col("max_repos"))
+    largest = terms.agg(F.max("max_repos")).first()[0] or 0
     latest = records.groupBy("search_query", "id").agg(
         F.max_by(F.struct(*records.columns), F.struct("extracted_at", "load_id")).alias("r")
     ).select("r.*")
     w = Window.partitionBy("search_query").orderBy(F.col("stargazers_count").desc_nulls_last(), F.col("id").asc())
     ranked = latest.join(caps, "search_query", "inner").withColumn("_rn", F.row_number().over(w))
-    return ranked.filter(F.col("_rn") <= F.col("max_repos")).select(*records.columns)
+    # The fixed bound lets every task drop a common term's surplus before the shuffle.
+    return ranked.filter((F.col("_rn") <= largest) & (F.col("_rn") <= F.col("max_repos"))).select(*records.columns)
