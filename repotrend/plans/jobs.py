@@ -42,6 +42,7 @@ SEARCH_MIN_STARS = 100
 SEARCH_LANGUAGE = "python"
 SEARCH_CREATED_AFTER = dt.date(2024, 1, 1)
 SEARCH_PUSHED_AFTER = dt.date(2026, 6, 1)
+AS_OF = dt.date(2026, 7, 31)
 RUN_HOUR = 12
 
 
@@ -52,10 +53,8 @@ class Clock:
 
 
 def run_clock(spark: SparkSession, folder: str) -> Clock:
-    """The run date from the data: the date of the newest raw extraction, ``now`` at noon."""
-    newest = read_table(spark, folder, "repositories").agg(F.max("extracted_at").alias("t")).first()["t"]
-    as_of = newest.date() if newest is not None else dt.datetime.now(dt.timezone.utc).date()
-    return Clock(as_of, dt.datetime.combine(as_of, dt.time(RUN_HOUR)))
+    """The run date ``AS_OF``, and ``now`` at noon of that day."""
+    return Clock(AS_OF, dt.datetime.combine(AS_OF, dt.time(RUN_HOUR)))
 
 
 def _raw(spark, folder):
@@ -94,7 +93,10 @@ def _trending(spark, folder):
 # --- sources and merges -------------------------------------------------------
 
 def valid_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return resp.valid_pages(_responses(spark, folder))
+    """The pages a paging client reads; loads that failed are written to a report with their error statuses."""
+    responses = _responses(spark, folder)
+    write_version(resp.failed_loads(responses), new_run_folder(spark, "pages") + "/failed_loads")
+    return resp.valid_pages(responses)
 
 
 def search_hits(spark: SparkSession, folder: str) -> DataFrame:
