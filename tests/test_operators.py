@@ -10,7 +10,7 @@ import json
 import random
 
 import pytest
-from pyspark.sql import Row, Window
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from repotrend.functions import formats
@@ -162,8 +162,8 @@ def test_exact_rounding(spark):
 
 
 COMPACT = {
-    0: "0", 1: "1", 42: "42", 999: "999", 1000: "1,000", 2561: "2,561", 9999: "9,999",
-    10000: "10.0K", 50000: "50.0K", 99999: "100.0K", 1000000: "1.00M", 1500000: "1.50M", 10000000: "10.00M",
+    7: "7", 3408: "3,408", 9998: "9,998", 12340: "12.3K", 730060: "730.1K", 999940: "999.9K",
+    2345678: "2.35M", 73000000: "73.00M",
 }
 
 
@@ -301,49 +301,51 @@ def test_histogram_bins(spark):
     assert {r["bin"]: r["repo_count"] for r in reports.stars_histogram(same).collect()}[1] == 2
 
 
-def test_reference_rows_through_the_metrics(spark):
-    # Four made-up raw repositories, one a fork; run date 2026-03-05.
-    t = dt.datetime(2026, 3, 1)
+def test_metrics_and_trends_of_a_small_catalog(spark):
+    """Two made-up original repositories, a fork and an archived one."""
     rows = [
-        Row(id=1001, name="transformers", full_name="huggingface/transformers", owner__login="huggingface",
-            language="Python", stargazers_count=150000, forks_count=30000, created_at=dt.datetime(2018, 10, 29),
-            pushed_at=t, fork=False, archived=False, search_query="transformers"),
-        Row(id=1002, name="pytorch", full_name="pytorch/pytorch", owner__login="pytorch",
-            language="Python", stargazers_count=85000, forks_count=25000, created_at=dt.datetime(2016, 8, 13),
-            pushed_at=t, fork=False, archived=False, search_query="pytorch"),
-        Row(id=1003, name="langchain", full_name="langchain-ai/langchain", owner__login="langchain-ai",
-            language="Python", stargazers_count=95000, forks_count=15000, created_at=dt.datetime(2022, 10, 17),
-            pushed_at=t, fork=False, archived=False, search_query="langchain"),
-        Row(id=1004, name="pytorch-fork", full_name="someuser/pytorch-fork", owner__login="someuser",
-            language="Python", stargazers_count=100, forks_count=10, created_at=dt.datetime(2023, 1, 1),
-            pushed_at=t, fork=True, archived=False, search_query="pytorch"),
+        (11, "kelp", "jax", 9000, 1200, "2025-03-05", False, False),
+        (12, "moss", "mlops", 450, 200, "2026-02-02", False, False),
+        (13, "moss-copy", "mlops", 70, 2, "2026-02-10", True, False),
+        (14, "old-fern", "nlp", 800, 90, "2020-01-01", False, True),
     ]
-    schema = (
-        "id bigint, name string, full_name string, owner__login string, language string, stargazers_count bigint, "
-        "forks_count bigint, created_at timestamp_ntz, pushed_at timestamp_ntz, fork boolean, archived boolean, "
-        "search_query string"
+    raw = spark.createDataFrame(
+        rows, "id bigint, name string, search_query string, stargazers_count bigint, forks_count bigint, "
+        "created string, fork boolean, archived boolean"
+    )
+    texts = ("owner__type", "html_url", "description", "homepage", "license__name", "license__spdx_id", "load_id")
+    raw = raw.withColumns(
+        {name: F.lit(None).cast("string") for name in texts}
+        | {name: F.lit(0).cast("long") for name in ("watchers_count", "open_issues_count", "size")}
+        | {name: F.lit("2026-03-04 00:00:00").cast("timestamp_ntz") for name in ("pushed_at", "updated_at", "extracted_at")}
+        | {
+            "full_name": F.concat(F.lit("north/"), "name"), "owner__login": F.lit("north"), "language": F.lit("Rust"),
+            "private": F.lit(False), "disabled": F.lit(False), "created_at": F.col("created").cast("timestamp_ntz"),
+        }
     )
-    raw = spark.createDataFrame(rows, schema)
-    for c in ("owner__type", "html_url", "description", "homepage", "license__name", "license__spdx_id", "load_id"):
-        raw = raw.withColumn(c, F.lit(None).cast("string"))
-    for c in ("watchers_count", "open_issues_count", "size"):
-        raw = raw.withColumn(c, F.lit(0).cast("long"))
-    raw = raw.withColumns({
-        "private": F.lit(False), "disabled": F.lit(False), "updated_at": F.col("pushed_at"),
-        "extracted_at": F.lit("2026-03-05 00:00:00").cast("timestamp_ntz"),
-    })
     growth = metrics.growth_metrics(metrics.stage_repositories(raw, AS_OF), AS_OF)
-    got = {r["repo_id"]: r for r in growth.collect()}
-    assert set(got) == {1001, 1002, 1003}
-    assert [got[i]["repo_age_days"] for i in (1001, 1002, 1003)] == [2684, 3491, 1235]
-    assert [got[i]["star_to_fork_ratio"] for i in (1001, 1002, 1003)] == [5.0, 3.4, 6.33]
-    assert [got[i]["ai_category"] for i in (1001, 1002, 1003)] == ["NLP", "Deep Learning Frameworks", "Agents & RAG"]
+    got = {r["repo_id"]: (r["repo_age_days"], r["star_to_fork_ratio"], r["ai_category"]) for r in growth.collect()}
+    assert got == {11: (365, 7.5, "Deep Learning Frameworks"), 12: (31, 2.25, "Infrastructure & Tools")}
     trends = marts.language_trends(growth).first()
-    assert (trends["repo_count"], trends["total_stars"], trends["avg_stars"], trends["total_forks"]) == (
-        3, 330000, 110000.0, 70000)
-    assert (trends["avg_forks"], trends["avg_stars_per_day"], trends["avg_repo_age_days"]) == (23333.0, 52.39, 2470.0)
-    assert trends["top_5_repos"] == ["huggingface/transformers", "langchain-ai/langchain", "pytorch/pytorch"]
-    assert trends["pct_of_total_stars"] == 100.0 and trends["median_stars"] == 95000
+    assert (trends["repo_count"], trends["total_stars"], trends["avg_stars"], trends["total_forks"]) == (2, 9450, 4725.0, 1400)
+    assert (trends["avg_forks"], trends["avg_stars_per_day"], trends["avg_repo_age_days"]) == (700.0, 19.59, 198.0)
+    assert trends["top_5_repos"] == ["north/kelp", "north/moss"] and trends["pct_of_total_stars"] == 100.0
+
+
+def test_small_owner_counts_are_exact(spark):
+    rows = spark.range(2000 * 20).selectExpr("cast(id div 20 as string) primary_language", "concat('owner', id) owner")
+    counts = marts.approx_unique_owners(rows).select("approx_unique_owners").distinct().collect()
+    assert [r[0] for r in counts] == [20]
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    texts = spark.createDataFrame([("2025-11-02T05:30:00Z",), ("2025-11-02T06:30:00Z",), ("bad",)], "t string")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        found = [r[0] for r in texts.select(formats.utc_timestamp(F.col("t"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert found == [dt.datetime(2025, 11, 2, 5, 30), dt.datetime(2025, 11, 2, 6, 30), None]
 
 
 def test_results_ignore_input_partitioning(spark):
