@@ -275,42 +275,19 @@ def backfill_carry_forward(
 
     Every tracked repository gets a row on each run date from its first observed
     day to ``until``, holding its latest observed day's values on or before that
-    date; the gain is 0 when nothing new was seen.  Run dates are calendar days
-    (one row per day at most), joined by equality after expanding each
-    repository's active span; the carry-forward is a ``last(ignorenulls)``
-    window over the repository's days.
+    date; the gain is 0 when nothing new was seen.  One pass: each observed day
+    is repeated on the run dates (one row per calendar day at most) before the
+    repository's next observed day.
     """
-    days = eligible_days(observations, raw)
     dates = run_dates.select(F.col("snapshot_date").alias("run_date")).distinct()
-    spans = days.groupBy("repo_id").agg(F.min("snapshot_date").alias("first_day"))
-    calendar = spans.where(F.col("first_day") <= date_lit(until)).select(
-        "repo_id", F.explode(F.sequence(F.col("first_day"), date_lit(until))).alias("run_date")
-    ).join(F.broadcast(dates), "run_date")
-
-    observed = days.select(
-        "repo_id",
-        "snapshot_date",
-        F.lit(0).alias("is_run"),
-        F.struct("stars_count", "extracted_at", "full_name").alias("v"),
-    )
-    scheduled = calendar.select(
-        "repo_id",
-        F.col("run_date").alias("snapshot_date"),
-        F.lit(1).alias("is_run"),
-        F.lit(None).cast(observed.schema["v"].dataType).alias("v"),
-    )
-    w = Window.partitionBy("repo_id").orderBy("snapshot_date", "is_run").rowsBetween(Window.unboundedPreceding, 0)
+    next_day = F.lead("snapshot_date").over(Window.partitionBy("repo_id").orderBy("snapshot_date"))
+    days = eligible_days(observations, raw).withColumn("next_day", next_day)
+    last_day = F.least(F.date_sub("next_day", 1), date_lit(until))
     carried = (
-        observed.unionByName(scheduled)
-        .select("repo_id", "snapshot_date", "is_run", F.last("v", ignorenulls=True).over(w).alias("v"))
-        .filter(F.col("is_run") == 1)
-        .select(
-            "repo_id",
-            F.col("v.full_name").alias("full_name"),
-            F.col("v.stars_count").alias("stars_count"),
-            "snapshot_date",
-            F.col("v.extracted_at").alias("extracted_at"),
-        )
+        days.where(F.col("snapshot_date") <= date_lit(until))
+        .withColumn("run_date", F.explode(F.sequence("snapshot_date", last_day)))
+        .join(F.broadcast(dates), "run_date")
+        .select("repo_id", "full_name", "stars_count", F.col("run_date").alias("snapshot_date"), "extracted_at")
     )
     return with_previous(carried, lookback_days)
 

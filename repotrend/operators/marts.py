@@ -8,6 +8,8 @@ with no partition run only on aggregated rows, at most one per language.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -179,15 +181,36 @@ def language_trends(metrics: DataFrame) -> DataFrame:
     return _ranked_languages(joined).select(*LANGUAGE_TRENDS_COLUMNS)
 
 
-def trending_repos(metrics: DataFrame, growth: DataFrame, buckets: int | None = None) -> DataFrame:
-    """The flagship table: every original repository with lifetime metrics, gains and two ranks."""
+def trending_base(metrics: DataFrame, growth: DataFrame) -> DataFrame:
+    """The trending table without its two ranks: every original repository with lifetime metrics and gains."""
     gains = growth.select(
         "repo_id", "stars_gained_1d", "stars_gained_7d", "stars_gained_30d",
         "avg_daily_stars_7d", "avg_daily_stars_30d",
     )
-    joined = metrics.join(gains, "repo_id", "left")
-    ranked = rank_by_velocity(rank_in_category(joined, buckets), buckets)
-    return ranked.select(*TRENDING_COLUMNS)
+    return metrics.join(gains, "repo_id", "left").select(*TRENDING_COLUMNS[:-2])
+
+
+def with_ranks(base: DataFrame, *rankings: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add the columns of ``rankings`` to the unranked trending table.
+
+    Only ids and sort keys are ranked; the positions are joined back by id.
+    Rows that share an id are told apart by their order within it.
+    """
+    keys = ["ai_category", "stars_count", "stars_gained_1d", "stars_gained_7d"]
+    copy = F.row_number().over(Window.partitionBy("repo_id").orderBy(*keys))
+    narrow = base.select("repo_id", *keys).withColumn("_copy", copy)
+    ranked = narrow
+    for ranking in rankings:
+        ranked = ranking(ranked)
+    added = [c for c in ranked.columns if c not in narrow.columns]
+    positions = ranked.select(F.col("repo_id").alias("_id"), F.col("_copy").alias("_nth"), *added)
+    same = F.col("repo_id").eqNullSafe(F.col("_id")) & (F.col("_copy") == F.col("_nth"))
+    return base.withColumn("_copy", copy).join(positions, same).select(*base.columns, *added)
+
+
+def trending_repos(metrics: DataFrame, growth: DataFrame) -> DataFrame:
+    """The flagship table: every original repository with lifetime metrics, gains and two ranks."""
+    return with_ranks(trending_base(metrics, growth), rank_in_category, rank_by_velocity)
 
 
 def growth_by(trending: DataFrame, key: str, alias: str) -> DataFrame:

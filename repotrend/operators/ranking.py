@@ -14,9 +14,11 @@ over many tasks:
 
 The sort key must be a total order (end it with a unique key such as ``repo_id``).
 The numbered rows are written once with a reliable ``checkpoint()`` to the
-session's shared checkpoint folder: both the counting pass and the final join
-read that copy, so the input plan runs once and the numbering cannot change if
-an executor is lost and a partition recomputed.  The explicit partition count
+session's shared checkpoint folder while the plan is being built: both the
+counting pass and the final join read that copy, so the numbering cannot change
+if an executor is lost and a partition recomputed.  Range partitioning first
+samples the sort keys, which runs the input plan once more; pass ids and sort
+keys only, and join wide columns afterwards.  The explicit partition count
 keeps adaptive execution from merging range partitions.  Group columns are
 meant for a few groups (categories); the broadcast table grows with
 ``buckets x groups``.

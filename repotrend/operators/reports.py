@@ -85,9 +85,12 @@ def top_lifetime_velocity(trending: DataFrame, n: int = 15) -> DataFrame:
 
 
 def category_leaderboard(trending: DataFrame, n: int = 5) -> DataFrame:
-    return trending.filter(F.col("rank_in_category") <= n).select(
-        "ai_category", "rank_in_category", "repo_id", "full_name", "stars_count", "stars_gained_7d"
-    )
+    """Each category's ``n`` most-starred repositories; a group limit trims categories before the shuffle."""
+    w = Window.partitionBy("ai_category").orderBy(F.col("stars_count").desc_nulls_last(), F.col("repo_id").asc())
+    return trending.select(
+        "ai_category", F.row_number().over(w).cast("long").alias("rank_in_category"), "repo_id", "full_name",
+        "stars_count", "stars_gained_7d",
+    ).filter(F.col("rank_in_category") <= n)
 
 
 def top_languages(trends: DataFrame, n: int = 10) -> DataFrame:

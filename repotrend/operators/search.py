@@ -65,32 +65,41 @@ def match_terms(catalog: DataFrame, terms: DataFrame, extra: tuple[str, ...] = (
     return texts.join(term_rows, hit, "inner").select("term", "id", *extra)
 
 
-def latest_hits(hits: DataFrame) -> DataFrame:
-    """Per (term, id), the most recent hit's star count."""
-    return hits.groupBy("search_query", "id").agg(
-        F.max_by("stargazers_count", "extracted_at").alias("stargazers_count")
-    )
-
-
-def top_per_query(hits: DataFrame, n: int = 100) -> DataFrame:
-    """Each term's first ``n`` repositories by stars among its latest hits.
+def top_per_query(
+    hits: DataFrame, n: int = 100, sort: str = "stargazers_count", descending: bool = True,
+) -> DataFrame:
+    """Each term's first ``n`` repositories among its latest hits, by stars unless told otherwise.
 
-    ``row_number() <= n`` runs as a window group limit, trimming each term to
-    ``n`` rows on both sides of the shuffle.
+    ``sort`` is any column of the hits, such as ``forks_count`` or ``updated_at``;
+    nulls come last and ties go by id.  ``row_number() <= n`` runs as a window
+    group limit, trimming each term to ``n`` rows on both sides of the shuffle.
     """
-    w = Window.partitionBy("search_query").orderBy(F.col("stargazers_count").desc_nulls_last(), F.col("id").asc())
-    ranked = latest_hits(hits).select(
+    latest = hits.groupBy("search_query", "id").agg(
+        F.max_by(F.struct("stargazers_count", F.col(sort).alias("sort_value")), "extracted_at").alias("hit")
+    ).select("search_query", "id", "hit.*")
+    value = F.col("sort_value")
+    order = value.desc_nulls_last() if descending else value.asc_nulls_last()
+    w = Window.partitionBy("search_query").orderBy(order, F.col("id").asc())
+    ranked = latest.select(
         "search_query", F.row_number().over(w).cast("long").alias("position"), "id", "stargazers_count"
     )
     return ranked.filter(F.col("position") <= n)
 
 
-def harvest(catalog: DataFrame, terms: DataFrame, min_stars: int = 100, max_repos_per_query: int = 100) -> DataFrame:
-    """Replay the harvest: match every term, keep each term's top hits, one row per id.
+def harvest(
+    catalog: DataFrame,
+    terms: DataFrame,
+    min_stars: int = 100,
+    max_repos_per_query: int = 100,
+    language: str | None = None,
+    created_after: dt.date | None = None,
+    pushed_after: dt.date | None = None,
+) -> DataFrame:
+    """Replay the harvest: apply the search qualifiers, match every term, keep each term's top hits, one row per id.
 
     An id kept by several terms takes the greatest term (exact text order).
     """
-    eligible = search_filter(catalog, min_stars=min_stars)
+    eligible = search_filter(catalog, min_stars, language, created_after, pushed_after)
     pairs = match_terms(eligible, terms, extra=("stargazers_count",))
     w = Window.partitionBy("term").orderBy(F.col("stargazers_count").desc_nulls_last(), F.col("id").asc())
     kept = pairs.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= max_repos_per_query)

@@ -3,12 +3,13 @@
 Each job takes ``(spark, folder)``, reads the Parquet tables it needs from the
 folder (``repositories``, ``repo_hits``, ``api_responses``,
 ``star_observations``, ``star_snapshots``, ``search_terms``), and returns a
-lazy DataFrame.  Jobs that publish tables write them under a fresh folder in the
-session's shared scratch space and return the table read back.
+DataFrame.  The marts (``dim_repositories``, ``trending_repos``,
+``language_trends``) are published under one lasting root per folder, where each
+run replaces the last; other jobs that write use a fresh folder in the session's
+shared scratch space.  Global ranks are numbered while a job is being built.
 
-The run clock: ``as_of`` is the UTC date of the newest extraction in the raw
-repository table (the day whose harvest the run processes) and ``now`` is noon
-of that day.  Operators take both as arguments; only these jobs pick them.
+The run clock: ``as_of`` is the run date ``AS_OF`` and ``now`` is noon of that
+day.  Operators take both as arguments; only these jobs pick them.
 """
 
 from __future__ import annotations
@@ -25,9 +26,13 @@ from repotrend.operators.merge import upsert_by_key
 from repotrend.plans import refresh as runs
 from repotrend.sources import responses as resp
 from repotrend.sources.tables import (
+    lasting_root,
     new_run_folder,
     publish,
+    read_days,
     read_table,
+    table_path,
+    write_days,
     write_version,
 )
 
@@ -84,10 +89,20 @@ def _dim(spark, folder):
     return metrics.dim_repositories(_metrics(spark, folder, clock), clock.now)
 
 
-def _trending(spark, folder):
+def _trending_base(spark, folder):
     clock = run_clock(spark, folder)
     growth = hist.star_growth(_snapshots(spark, folder), clock.as_of)
-    return marts.trending_repos(_metrics(spark, folder, clock), growth)
+    return marts.trending_base(_metrics(spark, folder, clock), growth)
+
+
+def _by_velocity(spark, folder):
+    return marts.with_ranks(_trending_base(spark, folder), ranking.rank_by_velocity)
+
+
+def _published(df, folder, name):
+    """``df`` written over the lasting table ``name`` and read back."""
+    spark = df.sparkSession
+    return spark.read.parquet(write_version(df, lasting_root(spark, folder, name)))
 
 
 # --- sources and merges -------------------------------------------------------
@@ -135,18 +150,16 @@ def failed_loads(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_search_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every valid search page into the raw table; the merged table is written and read back."""
     responses = _responses(spark, folder)
-    root = new_run_folder(spark, "ingest") + "/repositories"
-    current = spark.read.parquet(write_version(_raw(spark, folder), root))
-    merged = spark.read.parquet(write_version(upsert_by_key(current, resp.ingestible_records(responses)), root))
-    write_version(resp.failed_loads(responses), root + "_failed_loads")
-    return merged
+    root = new_run_folder(spark, "ingest")
+    hits = spark.read.parquet(write_version(resp.ingestible_records(responses), f"{root}/hits"))
+    write_version(resp.failed_loads(responses), f"{root}/failed_loads")
+    return spark.read.parquet(write_version(upsert_by_key(_raw(spark, folder), hits), f"{root}/repositories"))
 
 
 def upsert_repositories(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the latest hit batch into the raw table, written to a new version and switched over."""
     root = new_run_folder(spark, "upsert") + "/repositories"
-    current = spark.read.parquet(write_version(_raw(spark, folder), root))
-    merged = upsert_by_key(current, read_table(spark, folder, "repo_hits"))
+    merged = upsert_by_key(_raw(spark, folder), read_table(spark, folder, "repo_hits"))
     return spark.read.parquet(write_version(merged, root))
 
 
@@ -172,15 +185,17 @@ def star_growth(spark: SparkSession, folder: str) -> DataFrame:
 def evolve_history(spark: SparkSession, folder: str) -> DataFrame:
     """Widen the first-schema history and persist it, partitioned by day, for later merges."""
     warehouse = runs.Warehouse(new_run_folder(spark, "history"))
-    hist.evolve_history(_snapshots(spark, folder)).write.partitionBy("snapshot_date").parquet(warehouse.history)
-    return runs.read_history(spark, warehouse)
+    widened = hist.evolve_history(_snapshots(spark, folder))
+    write_days(widened, warehouse.history)
+    written = read_days(spark, warehouse.history)
+    return widened.limit(0) if written is None else written.select(*runs.HISTORY_ORDER)
 
 
 def merge_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge today's snapshot batch into a persisted copy of the history, rewriting one day."""
+    """Merge today's snapshot batch into the history, replacing one day."""
     clock = run_clock(spark, folder)
     warehouse = runs.Warehouse(new_run_folder(spark, "merge"))
-    runs.initialise(spark, warehouse, _raw(spark, folder), _snapshots(spark, folder))
+    runs.initialise(spark, warehouse, table_path(folder, "repositories"), table_path(folder, "star_snapshots"))
     runs.snapshot_day(spark, warehouse, _metrics(spark, folder, clock), clock.as_of, clock.now)
     return runs.read_history(spark, warehouse)
 
@@ -252,72 +267,69 @@ def growth_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_repositories(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the dimension as a new version (replacing the previous one) and read it back."""
-    root = new_run_folder(spark, "marts") + "/dim_repositories"
-    return spark.read.parquet(write_version(_dim(spark, folder), root))
+    """Write the dimension over the previous one and read it back."""
+    return _published(_dim(spark, folder), folder, "dim_repositories")
 
 
 # --- marts and rankings -------------------------------------------------------
 
 def trending_repos(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the trending table as a new version and read it back."""
-    root = new_run_folder(spark, "marts") + "/trending_repos"
-    return spark.read.parquet(write_version(_trending(spark, folder), root))
+    """Write the trending table over the previous one and read it back."""
+    return _published(trending_plan(spark, folder), folder, "trending_repos")
 
 
 def trending_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """The trending table as one lazy plan, without writing."""
-    return _trending(spark, folder)
+    """The trending table without publishing it."""
+    return marts.with_ranks(_trending_base(spark, folder), ranking.rank_in_category, ranking.rank_by_velocity)
 
 
 def rank_in_category(spark: SparkSession, folder: str) -> DataFrame:
-    ranked = ranking.rank_in_category(_metrics(spark, folder))
-    return ranked.select("repo_id", "ai_category", "stars_count", "rank_in_category")
+    return ranking.rank_in_category(_metrics(spark, folder).select("repo_id", "ai_category", "stars_count"))
 
 
 def rank_by_velocity(spark: SparkSession, folder: str) -> DataFrame:
-    return _trending(spark, folder).select("repo_id", "stars_gained_1d", "rank_by_velocity")
+    return ranking.rank_by_velocity(_trending_base(spark, folder).select("repo_id", "stars_gained_1d"))
 
 
 def weekly_growth_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Trending repositories ranked by stars gained over about a week rather than one day."""
-    trending = _trending(spark, folder).select(
-        "repo_id", "full_name", "ai_category", "stars_count", "stars_gained_7d", "avg_daily_stars_7d"
+    return marts.with_ranks(_trending_base(spark, folder), ranking.rank_by_weekly_growth).select(
+        "repo_id", "full_name", "ai_category", "stars_count", "stars_gained_7d", "avg_daily_stars_7d",
+        "rank_by_weekly_growth",
     )
-    return ranking.rank_by_weekly_growth(trending)
 
 
 def momentum_shift(spark: SparkSession, folder: str) -> DataFrame:
     """Trending repositories with their recent (seven-day) pace against their lifetime pace."""
-    return marts.momentum_shift(_trending(spark, folder))
+    return marts.momentum_shift(_trending_base(spark, folder))
 
 
 def effective_velocity(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.effective_velocity(_trending(spark, folder))
+    return reports.effective_velocity(_trending_base(spark, folder))
 
 
 def trending_cards(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.trending_cards(_trending(spark, folder))
+    return reports.trending_cards(_by_velocity(spark, folder))
 
 
 def trending_page(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.trending_page(_trending(spark, folder), TRENDING_PAGE, PAGE_SIZE)
+    return reports.trending_page(_by_velocity(spark, folder), TRENDING_PAGE, PAGE_SIZE)
 
 
 def top_lifetime_velocity(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_lifetime_velocity(_trending(spark, folder))
+    return reports.top_lifetime_velocity(_trending_base(spark, folder))
 
 
 def category_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.category_leaderboard(_trending(spark, folder))
+    return reports.category_leaderboard(_trending_base(spark, folder))
 
 
 def growth_by_language(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.growth_by_language(_trending(spark, folder))
+    return marts.growth_by_language(_trending_base(spark, folder))
 
 
 def growth_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.growth_by_category(_trending(spark, folder))
+    return marts.growth_by_category(_trending_base(spark, folder))
 
 
 def language_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -337,9 +349,8 @@ def top_repos_per_language(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_trends(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the language mart as a new version and read it back."""
-    root = new_run_folder(spark, "marts") + "/language_trends"
-    return spark.read.parquet(write_version(marts.language_trends(_metrics(spark, folder)), root))
+    """Write the language mart over the previous one and read it back."""
+    return _published(marts.language_trends(_metrics(spark, folder)), folder, "language_trends")
 
 
 def language_ranks(spark: SparkSession, folder: str) -> DataFrame:
@@ -478,7 +489,7 @@ def health_report(spark: SparkSession, folder: str) -> DataFrame:
     dim = metrics.dim_repositories(growth_input, clock.now)
     growth = hist.star_growth(_snapshots(spark, folder), clock.as_of)
     return quality.health_report(
-        _raw(spark, folder), dim, marts.trending_repos(growth_input, growth),
+        _raw(spark, folder), dim, marts.trending_base(growth_input, growth),
         marts.language_trends(growth_input), clock.now,
     )
 
@@ -489,7 +500,7 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """One daily run against a fresh warehouse seeded from the folder's raw table and history."""
     clock = run_clock(spark, folder)
     warehouse = runs.Warehouse(new_run_folder(spark, "daily"))
-    runs.initialise(spark, warehouse, _raw(spark, folder), _snapshots(spark, folder))
+    runs.initialise(spark, warehouse, table_path(folder, "repositories"), table_path(folder, "star_snapshots"))
     return runs.refresh(spark, _responses(spark, folder), warehouse, clock.as_of, clock.now)
 
 
@@ -497,7 +508,6 @@ def weekly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly run: every listed term with its own cap, marts rebuilt, history kept."""
     clock = run_clock(spark, folder)
     warehouse = runs.Warehouse(new_run_folder(spark, "weekly"))
-    runs.initialise(spark, warehouse, _raw(spark, folder), _snapshots(spark, folder))
-    responses = _responses(spark, folder)
-    hits = runs.weekly_hits(responses, read_table(spark, folder, "search_terms"))
-    return runs.refresh(spark, responses, warehouse, clock.as_of, clock.now, hits=hits)
+    runs.initialise(spark, warehouse, table_path(folder, "repositories"), table_path(folder, "star_snapshots"))
+    terms = read_table(spark, folder, "search_terms")
+    return runs.refresh(spark, _responses(spark, folder), warehouse, clock.as_of, clock.now, terms=terms)

@@ -4,8 +4,8 @@ A run keeps its state in a warehouse folder:
 
 * ``raw/repositories`` -- versioned; each run writes the merged table to a new
   version and switches over only after the write succeeded;
-* ``history/star_history`` -- Parquet partitioned by ``snapshot_date``; a run
-  rewrites only its own day's partition;
+* ``history/star_history`` -- one row per repository and day; a run replaces only
+  its own day;
 * ``marts/*`` and ``checks/*`` -- versioned, replaced on every run.
 
 Every step is a pure function of the previous steps' committed output, so a run
@@ -30,9 +30,11 @@ from repotrend.operators.merge import merge_day, upsert_by_key
 from repotrend.sources import responses as resp
 from repotrend.sources.tables import (
     current_version,
-    ensure_checkpoint_dir,
-    overwrite_partitions,
     read_current,
+    read_days,
+    register_days,
+    register_version,
+    write_days,
     write_version,
 )
 
@@ -49,6 +51,10 @@ class Warehouse:
     def raw(self) -> str:
         return f"{self.root}/raw/repositories"
 
+    @property
+    def hits(self) -> str:
+        return f"{self.root}/raw/hits"
+
     @property
     def history(self) -> str:
         return f"{self.root}/history/star_history"
@@ -60,32 +66,32 @@ class Warehouse:
         return f"{self.root}/checks/{name}"
 
 
-def initialise(spark: SparkSession, warehouse: Warehouse, raw: DataFrame, history: DataFrame) -> None:
-    """Seed a warehouse with a raw table and an existing history (widened to the current schema)."""
+def initialise(spark: SparkSession, warehouse: Warehouse, raw_path: str, history_path: str) -> None:
+    """Start a new warehouse from an existing raw table and star history (any schema version).
+
+    Both Parquet tables are used where they lie and never changed. A warehouse
+    that has tables keeps them.
+    """
     if current_version(spark, warehouse.raw) is None:
-        write_version(raw, warehouse.raw)
-    widened = hist.evolve_history(history)
-    widened.write.mode("ignore").partitionBy("snapshot_date").parquet(warehouse.history)
+        register_version(spark, warehouse.raw, raw_path)
+    if read_days(spark, warehouse.history) is None:
+        register_days(spark, warehouse.history, history_path)
 
 
 def read_history(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    return hist.evolve_history(spark.read.parquet(warehouse.history)).select(*HISTORY_ORDER)
+    return hist.evolve_history(read_days(spark, warehouse.history)).select(*HISTORY_ORDER)
 
 
 def snapshot_day(
     spark: SparkSession, warehouse: Warehouse, metrics_df: DataFrame, as_of: dt.date, now: dt.datetime,
+    afresh: bool = False,
 ) -> None:
-    """Merge the day's snapshot into the history, rewriting only the ``as_of`` partition.
-
-    The merged day is checkpointed to shared storage before the overwrite, so the
-    write never reads the partition it replaces.
-    """
-    ensure_checkpoint_dir(spark)
+    """Merge the day's snapshot into the history, replacing only ``as_of``; ``afresh`` drops all other days."""
     history = read_history(spark, warehouse)
+    history = history.limit(0) if afresh else history
     batch = hist.daily_snapshot(metrics_df, history, as_of, now)
     day_rows = history.filter(F.col("snapshot_date") == date_lit(as_of))
-    merged = merge_day(day_rows, batch).select(*HISTORY_ORDER).checkpoint(eager=True)
-    overwrite_partitions(merged, warehouse.history, "snapshot_date")
+    write_days(merge_day(day_rows, batch).select(*HISTORY_ORDER), warehouse.history, afresh=afresh)
 
 
 def refresh(
@@ -95,30 +101,31 @@ def refresh(
     as_of: dt.date,
     now: dt.datetime,
     run_checks: bool = True,
-    hits: DataFrame | None = None,
+    terms: DataFrame | None = None,
+    full_refresh: bool = False,
 ) -> DataFrame:
     """One run; returns the run summary over the staged raw table.
 
-    ``hits`` overrides the rows merged into the raw table (the weekly run caps
-    them per term); by default every valid search page of ``responses`` is used.
+    By default every valid search page of ``responses`` is merged into the raw
+    table.  With ``terms`` (``term``, ``max_repos``) only hits of those terms
+    are, each term up to its own limit.  ``full_refresh`` starts the star
+    history afresh with this run's day.
     """
-    failed = resp.failed_loads(responses)
-    write_version(failed, warehouse.check("failed_loads"))
+    write_version(resp.failed_loads(responses), warehouse.check("failed_loads"))
 
-    incoming = resp.ingestible_records(responses) if hits is None else hits
-    merged = upsert_by_key(read_current(spark, warehouse.raw), incoming)
+    incoming = resp.ingestible_records(responses) if terms is None else weekly_hits(responses, terms)
+    hits = spark.read.parquet(write_version(incoming, warehouse.hits))
+    merged = upsert_by_key(read_current(spark, warehouse.raw), hits)
     raw = spark.read.parquet(write_version(merged, warehouse.raw))
     staged = metrics.stage_repositories(raw, as_of)
     growth_input = metrics.growth_metrics(staged, as_of)
 
-    snapshot_day(spark, warehouse, growth_input, as_of, now)
+    snapshot_day(spark, warehouse, growth_input, as_of, now, afresh=full_refresh)
     history = read_history(spark, warehouse)
 
-    dim = metrics.dim_repositories(growth_input, now)
-    growth = hist.star_growth(history, as_of)
-    write_version(dim, warehouse.mart("dim_repositories"))
+    write_version(metrics.dim_repositories(growth_input, now), warehouse.mart("dim_repositories"))
     write_version(marts.language_trends(growth_input), warehouse.mart("language_trends"))
-    write_version(growth, warehouse.mart("star_growth"))
+    growth = spark.read.parquet(write_version(hist.star_growth(history, as_of), warehouse.mart("star_growth")))
     write_version(marts.trending_repos(growth_input, growth), warehouse.mart("trending_repos"))
 
     if run_checks:

@@ -86,9 +86,10 @@ def _in_order(pages: DataFrame, request: Sequence[str], ends_here: Column, max_p
     return (F.col("page") == F.row_number().over(w)) & (F.col("page") <= max_pages) & ~ended_before
 
 
-def parsed_search_pages(responses: DataFrame) -> DataFrame:
-    """Status-200 search pages with the body parsed; identical re-landed rows count once."""
-    rows = _endpoint(responses, "search").filter(F.col("status") == 200).dropDuplicates()
+def parsed_search_pages(responses: DataFrame, distinct: bool = True) -> DataFrame:
+    """Status-200 search pages with the body parsed; identical re-landed rows count once if ``distinct``."""
+    rows = _endpoint(responses, "search").filter(F.col("status") == 200)
+    rows = rows.dropDuplicates() if distinct else rows
     return rows.withColumn("parsed", F.from_json("body", SEARCH_PAGE))
 
 
@@ -177,9 +178,12 @@ def flatten_records(responses: DataFrame) -> DataFrame:
 
 
 def ingestible_records(responses: DataFrame) -> DataFrame:
-    """Raw rows from the pages ``valid_pages`` keeps, failed loads excluded: the input of the merge."""
+    """Raw rows from the pages ``valid_pages`` keeps, failed loads excluded: the input of the merge.
+
+    A page landed twice gives its rows twice; the merge keeps one row per id.
+    """
     keys = ["load_id", "search_query", "page", "extracted_at"]  # of a page fetched twice only the copy that counts
-    pages = parsed_search_pages(responses).join(valid_pages(responses).select(*keys), keys, "left_semi")
+    pages = parsed_search_pages(responses, distinct=False).join(valid_pages(responses).select(*keys), keys, "left_semi")
     return _raw_rows(_exploded_items(pages))
 
 

@@ -7,9 +7,12 @@ that dies half-way from damaging live data:
   and only then made current by appending one row to the table's ``_versions``
   log.  Readers resolve the newest committed version, so a failed write leaves
   the previous version in place, and a table can be rebuilt from itself.
-* **partition overwrite**: a date-partitioned table (the star history) rewrites
-  only the partitions present in the written data (dynamic overwrite), leaving
-  every other day untouched.
+* **replaced days**: a table of daily rows (the star history) takes each rewritten
+  day at a new path and names that path in the table's ``_days`` log.  Readers
+  take every day from its newest logged path, so a run that stops between
+  writing and logging leaves all days as they were.
+
+An existing table can start either kind by its path, without a copy.
 
 Scratch space for runs comes from the session's ``spark.checkpoint.dir``, the
 shared folder a cluster names for reliable checkpoints.
@@ -19,16 +22,24 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+import zlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSIONS = "_versions"
+DAYS = "_days"
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"  # how Spark names the partition of null values
+
+
+def table_path(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A Parquet table ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(folder, name))
 
 
 def work_root(spark: SparkSession) -> str:
@@ -59,31 +70,53 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
-def write_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = ()) -> str:
+def lasting_root(spark: SparkSession, folder: str, name: str) -> str:
+    """Where the table ``name`` made from the tables in ``folder`` is published, run after run."""
+    source = folder.rstrip("/")
+    return f"{work_root(spark)}/published/{source.rsplit('/', 1)[-1]}-{zlib.crc32(source.encode()):08x}/{name}"
+
+
+def _new_version() -> str:
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+
+
+def _commit(spark: SparkSession, log: str, version: str, rows: list[tuple], fields: str) -> None:
+    """Append one file with ``rows``, their version and the time to a log: all of them become visible at once."""
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    entries = spark.createDataFrame(
+        [(version, *row, now) for row in rows], f"version string, {fields}, committed_at timestamp_ntz"
+    )
+    entries.coalesce(1).write.mode("append").parquet(log)
+
+
+def _read_log(spark: SparkSession, log: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(log)
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # nothing was committed yet
+            return None
+        raise
+
+
+def register_version(spark: SparkSession, root: str, path: str) -> None:
+    """Make the Parquet table at ``path`` the current version of the table at ``root``, where it lies."""
+    _commit(spark, f"{root.rstrip('/')}/{VERSIONS}", _new_version(), [(path,)], "path string")
+
+
+def write_version(df: DataFrame, root: str) -> str:
     """Write ``df`` as a new version of the table at ``root`` and make it current."""
-    spark = df.sparkSession
-    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    version = _new_version()
     path = f"{root.rstrip('/')}/v={version}"
-    writer = df.write.mode("error")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    log = spark.createDataFrame(
-        [(version, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-        "version string, path string, committed_at timestamp_ntz",
-    )
-    log.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{VERSIONS}")
+    df.write.mode("error").parquet(path)
+    _commit(df.sparkSession, f"{root.rstrip('/')}/{VERSIONS}", version, [(path,)], "path string")
     return path
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Path of the newest committed version of the table at ``root``, or None."""
-    try:
-        log = spark.read.parquet(f"{root.rstrip('/')}/{VERSIONS}")
-    except Exception as exc:  # no log yet: the table was never published
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+    log = _read_log(spark, f"{root.rstrip('/')}/{VERSIONS}")
+    if log is None:
+        return None
     row = log.agg(F.max_by("path", F.struct("committed_at", "version")).alias("p")).first()
     return row["p"] if row else None
 
@@ -95,14 +128,55 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Rewrite only the ``partition_col`` partitions present in ``df``; other partitions stay."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+def register_days(spark: SparkSession, root: str, path: str) -> None:
+    """Start the daily table at ``root`` afresh from the Parquet table at ``path``, where it lies.
+
+    That table serves every day until the day is replaced.
+    """
+    _commit(spark, f"{root.rstrip('/')}/{DAYS}", _new_version(), [(None, path)], "day string, path string")
+
+
+def write_days(df: DataFrame, root: str, day: str = "snapshot_date", afresh: bool = False) -> None:
+    """Replace the days (column ``day``) present in ``df`` in the table at ``root``; all other days stay.
+
+    ``df`` may read the table itself. Rows of one day are gathered into few
+    files, and a large day is split. ``afresh`` drops all days written before.
+    Rows without a day count as one more day.
+    """
+    spark, root = df.sparkSession, root.rstrip("/")
+    version = _new_version()
+    path = f"{root}/v={version}"
+    df.hint("rebalance", day).write.mode("error").partitionBy(day).parquet(path)
+    written = spark.read.schema(df.schema).parquet(path).select(day).distinct().collect()
+    names = [r[day].isoformat() if r[day] else NO_DAY for r in written]
+    rows = [(name, f"{path}/{day}={name}") for name in names]
+    _commit(spark, f"{root}/{DAYS}", version, [(None, None)] * afresh + rows, "day string, path string")
+
+
+def read_days(spark: SparkSession, root: str, day: str = "snapshot_date") -> DataFrame | None:
+    """The daily table at ``root``, or None before its first commit.
+
+    The log holds one entry per replaced day, so what reaches the driver is
+    bounded by the calendar.
+    """
+    root = root.rstrip("/")
+    log = _read_log(spark, f"{root}/{DAYS}")
+    if log is None:
+        return None
+    order = F.struct("committed_at", "version")
+    newest = log.groupBy("day").agg(F.max_by("path", order).alias("path"), F.max(order).alias("at")).collect()
+    start = next((r for r in newest if r["day"] is None), None)
+    days = {r["day"]: r["path"] for r in newest if r["day"] is not None and (start is None or r["at"] >= start["at"])}
+    parts = []
+    if start is not None and start["path"] is not None:
+        replaced = F.col(day).isin([F.lit(d).cast("date") for d in days if d != NO_DAY])
+        parts.append(spark.read.parquet(start["path"]).where(~F.coalesce(replaced, F.lit(NO_DAY in days))))
+    if days:
+        dated = spark.read.option("basePath", root).parquet(*days.values()).drop("v")
+        parts.append(dated.withColumn(day, F.col(day).cast("date")))
+    if not parts:
+        return None
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
 
 
 def publish(
@@ -114,8 +188,8 @@ def publish(
 
     * view: a temporary view ``<layer>_<name>``; nothing is written;
     * table: a new version under ``<warehouse>/<layer>/<name>``, made current on success;
-    * incremental: the partitions in ``df`` are rewritten under the same folder and
-      all others kept; ``full_refresh`` starts a new version instead.
+    * incremental: the days (``partition_by``) in ``df`` are replaced and all others
+      kept; ``full_refresh`` drops the others.
     """
     spark = df.sparkSession
     if kind == "view":
@@ -128,10 +202,7 @@ def publish(
     if kind == "incremental":
         if partition_by is None:
             raise ValueError("an incremental table needs a partition column")
-        path = current_version(spark, root)
-        if path is None or full_refresh:
-            path = write_version(df, root, (partition_by,))
-        else:
-            overwrite_partitions(df, path, partition_by)
-        return spark.read.parquet(path)
+        write_days(df, root, partition_by, afresh=full_refresh)
+        current = read_days(spark, root, partition_by)
+        return df.limit(0) if current is None else current.select(*df.columns)
     raise ValueError(f"unknown publication kind: {kind}")

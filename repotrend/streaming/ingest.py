@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from repotrend.functions.schemas import RESPONSES_DDL
 from repotrend.operators.merge import upsert_by_key
 from repotrend.sources.responses import failed_loads, ingestible_records
-from repotrend.sources.tables import current_version, read_current, write_version
+from repotrend.sources.tables import current_version, read_current, register_version, write_version
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,7 @@ def prepare(spark: SparkSession, state: IngestState, target: DataFrame) -> None:
     """Seed the raw table with ``target`` unless the stream already owns one."""
     if current_version(spark, state.raw_root) is None:
         target.write.mode("overwrite").parquet(state.initial)
-        write_version(spark.read.parquet(state.initial), state.raw_root)
+        register_version(spark, state.raw_root, state.initial)
 
 
 class MergeBatch:

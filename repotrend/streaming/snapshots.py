@@ -1,21 +1,24 @@
 """Streaming star history: one row per repository and day, late observations included.
 
 Observations arrive as landed files, in any order and any number of
-micro-batches.  The state lives in two tables partitioned by ``snapshot_date``:
+micro-batches.  The state lives in two tables of daily rows, for every observed
+repository:
 
 * ``days``: per (repository, day) the day's latest observation (count and time)
   and its earliest non-NULL name with that name's time -- enough to fold in more
   observations of the same day later;
-* ``history``: the published history with the previous-snapshot columns.
-
-A batch folds its observations into the ``days`` partitions it touches, then
-rewrites the history partitions ``D`` to ``D + 3`` of every touched day ``D``,
-because a row for ``D`` can change the previous snapshot of the three days after
-it; a late row for an old day therefore rewrites four partitions, not the whole
-span up to today.  Nothing is dropped for lateness, so no
-watermark is needed; both folds are max/min picks, so repeating a batch changes
-nothing.  Each rewrite reads only the partitions it needs and is checkpointed
-before it overwrites them.
+* ``history``: the same days with the previous-snapshot columns.
+
+A batch folds its observations into the days it touches, then rewrites the
+history of days ``D`` to ``D + 3`` of every touched day ``D``, because a row for
+``D`` can change the previous snapshot of the three days after it.  Nothing is
+dropped for lateness, so no watermark is needed; both folds are max/min picks,
+so repeating a batch changes nothing.  Rewritten days are written to new paths
+and then committed together, so a run that stops in between loses nothing.
+
+Whether the history tracks a repository (neither fork nor archived) is decided
+when the history is read, so one that is merged or changes later has all its
+earlier days.
 """
 
 from __future__ import annotations
@@ -23,13 +26,13 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from repotrend.functions.formats import date_lit
 from repotrend.operators.history import BACKFILL_COLUMNS, LOOKBACK_DAYS, eligible_ids, with_previous
-from repotrend.sources.tables import ensure_checkpoint_dir, overwrite_partitions
+from repotrend.sources.tables import read_days, write_days
 
 OBSERVATIONS_DDL = (
     "repo_id bigint, full_name string, stars_count bigint, forks_count bigint, search_query string, "
@@ -68,65 +71,45 @@ def _fold(rows: DataFrame) -> DataFrame:
 class FoldBatch:
     """The ``foreachBatch`` function for the history stream."""
 
-    def __init__(self, state: SnapshotState, eligible: DataFrame, lookback_days: int = LOOKBACK_DAYS):
+    def __init__(self, state: SnapshotState, lookback_days: int = LOOKBACK_DAYS):
         self.state = state
-        self.eligible = eligible
         self.lookback = lookback_days
 
-    def _read_days(self, spark: SparkSession, wanted: list[dt.date]) -> DataFrame | None:
-        """The ``days`` rows of the wanted dates (partition-pruned), or None before the first write."""
-        try:
-            days = spark.read.parquet(self.state.days)
-        except Exception as exc:  # the first batch finds no table yet
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
-        return days.filter(F.col("snapshot_date").isin([date_lit(d) for d in wanted]))
-
-    def _around(self, touched: list[dt.date], before: int, after: int) -> list[dt.date]:
-        return sorted({d + dt.timedelta(days=k) for d in touched for k in range(-before, after + 1)})
+    def _around(self, touched: list[dt.date], before: int, after: int) -> Column:
+        """Whether a row's day is among the touched ones or within so many days of one; reaches the scan."""
+        wanted = sorted({d + dt.timedelta(days=k) for d in touched for k in range(-before, after + 1)})
+        return F.col("snapshot_date").isin([date_lit(d) for d in wanted])
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        ensure_checkpoint_dir(spark)
-        observed = (
-            batch.filter(F.col("stars_count").isNotNull())
-            .join(self.eligible, "repo_id", "left_semi")
-            .select(
-                "repo_id",
-                F.to_date("extracted_at").alias("snapshot_date"),
-                "stars_count",
-                "extracted_at",
-                "full_name",
-                F.col("extracted_at").alias("name_at"),
-            )
+        observed = batch.filter(F.col("stars_count").isNotNull() & F.col("extracted_at").isNotNull()).select(
+            "repo_id",
+            F.to_date("extracted_at").alias("snapshot_date"),
+            "stars_count",
+            "extracted_at",
+            "full_name",
+            F.col("extracted_at").alias("name_at"),
         )
-        partial = _fold(observed).checkpoint(eager=True)
-        touched = [r["snapshot_date"] for r in partial.select("snapshot_date").distinct().collect()]
+        touched = [r["snapshot_date"] for r in observed.select("snapshot_date").distinct().collect()]
         if not touched:
             return
 
-        existing = self._read_days(spark, touched)
-        rows = partial if existing is None else existing.select(*partial.columns).unionByName(partial)
-        folded = _fold(rows).checkpoint(eager=True)
-        overwrite_partitions(folded, self.state.days, "snapshot_date")
+        partial = _fold(observed)
+        days = read_days(spark, self.state.days)
+        if days is not None:
+            partial = _fold(days.where(self._around(touched, 0, 0)).select(*partial.columns).unionByName(partial))
+        write_days(partial, self.state.days)
 
         # Each touched day D changes its own row and the previous-snapshot columns of D+1..D+3;
         # those rows need the days back to D-3 as context.
-        affected = self._around(touched, 0, self.lookback)
-        context = self._read_days(spark, self._around(touched, self.lookback, self.lookback))
-        rebuilt = (
-            with_previous(context.drop("name_at"), self.lookback)
-            .filter(F.col("snapshot_date").isin([date_lit(d) for d in affected]))
-            .checkpoint(eager=True)
-        )
-        overwrite_partitions(rebuilt, self.state.history, "snapshot_date")
+        context = read_days(spark, self.state.days).where(self._around(touched, self.lookback, self.lookback))
+        rebuilt = with_previous(context.drop("name_at"), self.lookback)
+        write_days(rebuilt.where(self._around(touched, 0, self.lookback)), self.state.history)
 
 
 def start(
     spark: SparkSession,
     landing: str,
-    raw: DataFrame,
     state: SnapshotState,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
@@ -137,15 +120,19 @@ def start(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return (
         reader.parquet(landing)
-        .writeStream.foreachBatch(FoldBatch(state, eligible_ids(raw)))
+        .writeStream.foreachBatch(FoldBatch(state))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def read_history(spark: SparkSession, state: SnapshotState) -> DataFrame:
-    return spark.read.parquet(state.history).select(*BACKFILL_COLUMNS)
+def read_history(spark: SparkSession, state: SnapshotState, raw: DataFrame) -> DataFrame:
+    """The history of the repositories that ``raw`` now lists as neither fork nor archived."""
+    history = read_days(spark, state.history)
+    if history is None:
+        raise FileNotFoundError(f"no observation was folded into {state.history} yet")
+    return history.join(eligible_ids(raw), "repo_id", "left_semi").select(*BACKFILL_COLUMNS)
 
 
 def run_until_caught_up(
@@ -153,8 +140,8 @@ def run_until_caught_up(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run the stream until every landed file is folded in; return the history."""
-    query = start(spark, landing, raw, state, checkpoint, max_files_per_trigger)
+    query = start(spark, landing, state, checkpoint, max_files_per_trigger)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return read_history(spark, state)
+    return read_history(spark, state, raw)

@@ -12,7 +12,7 @@ from repotrend.functions.schemas import HISTORY_COLUMNS
 from repotrend.operators import history as hist
 from repotrend.operators.merge import merge_snapshots
 from repotrend.plans import jobs, refresh
-from repotrend.sources.tables import read_current, read_table
+from repotrend.sources.tables import read_current, read_table, table_path
 
 HISTORY_NAMES = [n for n, _ in HISTORY_COLUMNS]
 
@@ -55,7 +55,7 @@ def test_same_day_rerun_changes_nothing(spark, data_dir):
     clock = jobs.run_clock(spark, folder)
     warehouse = refresh.Warehouse(tempfile.mkdtemp(prefix="refresh-"))
     refresh.initialise(
-        spark, warehouse, read_table(spark, folder, "repositories"), read_table(spark, folder, "star_snapshots")
+        spark, warehouse, table_path(folder, "repositories"), table_path(folder, "star_snapshots")
     )
     responses = read_table(spark, folder, "api_responses")
 

@@ -37,15 +37,15 @@ def test_history_batches_with_late_rows_and_repeats(spark):
     # a row for March 3 that lands days later, and a second observation of March 5
     late = _obs(spark, [(1, 20, t(2026, 3, 3, 9), t(2026, 3, 8, 1)), (1, 31, t(2026, 3, 5, 9), t(2026, 3, 8, 1))])
     state = snapshots.SnapshotState(tempfile.mkdtemp(prefix="history-stream-"))
-    fold = snapshots.FoldBatch(state, hist.eligible_ids(raw))
+    fold = snapshots.FoldBatch(state)
     fold(first, 0)
     fold(late, 1)
-    once = _sorted(snapshots.read_history(spark, state))
+    once = _sorted(snapshots.read_history(spark, state, raw))
     fold(late, 1)  # the same batch again, as after a failure before the commit
-    assert _sorted(snapshots.read_history(spark, state)) == once
+    assert _sorted(snapshots.read_history(spark, state, raw)) == once
     expected = hist.backfill_star_history(first.unionByName(late), raw)
     assert once == _sorted(expected.select(*hist.BACKFILL_COLUMNS))
-    day5 = [r for r in snapshots.read_history(spark, state).collect() if r["repo_id"] == 1 and r["snapshot_date"].day == 5]
+    day5 = [r for r in snapshots.read_history(spark, state, raw).collect() if r["repo_id"] == 1 and r["snapshot_date"].day == 5]
     assert (day5[0]["stars_count"], day5[0]["previous_stars"], day5[0]["days_since_last_snapshot"]) == (31, 20, 2)
 
 
