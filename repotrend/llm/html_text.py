@@ -33,9 +33,12 @@ BLOCKS = SPACED | frozenset(
     "address article aside body caption center dd details dialog div dt fieldset figcaption footer form header hr html "
     "legend li main menu nav option section summary tbody td tfoot th thead tr".split()
 )
+TABLE_PARTS = frozenset("table caption colgroup thead tbody tfoot tr td th".split())
+#: Only tags of the table's own parts close these.
+CELLS = frozenset("table caption td th".split())
 #: A start tag closes these open elements, up to the nearest of the second set.
 IMPLIED_ENDS = {
-    "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+    "li": ({"li"}, {"ul", "ol", "menu"} | CELLS), "dt": ({"dt", "dd"}, {"dl"} | CELLS), "dd": ({"dt", "dd"}, {"dl"} | CELLS),
     "option": ({"option"}, {"select", "datalist"}), "tr": ({"tr", "td", "th", "caption"}, {"table"}),
     "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
 } | {part: ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}) for part in ("thead", "tbody", "tfoot")}
@@ -48,6 +51,10 @@ class _Laid(str):
     """Text whose lines stay as they are."""
 
 
+class _Cell(_Laid):
+    """The text of a table cell."""
+
+
 class _Row(list):
     """The cells of a table row."""
 
@@ -80,13 +87,14 @@ def _lines(parts: list) -> str:
         out.append(text)
         ends = 0
 
-    for part in parts:
+    for part in _with_columns(parts):
         if isinstance(part, int):
             close()
             ends = max(ends, part)
         elif isinstance(part, _Laid):
             close()
-            put(part)
+            if part:
+                put(part)
         elif part == "":
             close()
             ends = min(ends + 1, 2)
@@ -96,16 +104,25 @@ def _lines(parts: list) -> str:
     return "".join(out)
 
 
-def _table(parts: list) -> str:
-    """Rows one below the other with their cells in columns; text outside rows comes first."""
+def _with_columns(parts: list) -> list:
+    """``parts`` with every row as laid text, its cells in columns that all rows share."""
     rows = [part for part in parts if isinstance(part, _Row)]
     widths = [0] * max(map(len, rows), default=0)
     for row in rows:
         for column, cell in enumerate(row):
             if len(cell) <= CELL_WIDTH:
                 widths[column] = max(widths[column], len(cell))
-    laid = ["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows]
-    return "\n".join(filter(None, [_lines([part for part in parts if not isinstance(part, _Row)]), *laid]))
+
+    def laid(row: _Row) -> _Laid:
+        return _Laid("  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip())
+
+    return [laid(part) if isinstance(part, _Row) else part for part in parts] if rows else parts
+
+
+def _table(parts: list) -> str:
+    """Rows one below the other; text outside rows comes first."""
+    rows = [part for part in parts if isinstance(part, _Row)]
+    return "\n".join(filter(None, [_lines([part for part in parts if not isinstance(part, _Row)]), _lines(rows)]))
 
 
 class _Page:
@@ -139,7 +156,7 @@ class _Page:
     def end(self, tag: str) -> None:
         if tag == "p" and not any(element.tag == "p" for element in self.open):
             self.open[-1].parts.append(2)
-        self._close_until({tag}, {"table"} if tag not in BLOCKS else frozenset())
+        self._close_until({tag}, {"table"} if tag in TABLE_PARTS else CELLS)
 
     def text(self, text: str) -> None:
         top = self.open[-1]
@@ -180,9 +197,12 @@ class _Page:
             indent = " " * len(mark) if element.lists <= INDENTED_LISTS else ""
             parent.parts.append(_Laid(mark + text.replace("\n", "\n" + indent)))
         elif tag in ("td", "th"):
-            parent.parts.append(_Laid(" ".join(_lines(element.parts).split())))
+            parent.parts.append(_Cell(" ".join(_lines(element.parts).split())))
         elif tag == "tr":
-            parent.parts.append(_Row(part for part in element.parts if isinstance(part, _Laid)))
+            outside = [part for part in element.parts if not isinstance(part, _Cell)]
+            if any(isinstance(part, _Row) or isinstance(part, str) and part.strip() for part in outside):
+                parent.parts += [*outside, 1]
+            parent.parts.append(_Row(part for part in element.parts if isinstance(part, _Cell)))
         elif tag == "table":
             parent.parts.append(_Laid(_table(element.parts)))
         elif tag == "pre":

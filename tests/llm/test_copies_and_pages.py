@@ -76,6 +76,10 @@ def test_digests_show_partial_likeness():
         ("<table><tr><th>Name<th>Size<tr><td>longer name<td>2</table>", "Name         Size\nlonger name  2"),
         ("<i hidden>no</i><div style='display: none'>no</div>yes<script>t='</p>'</script>!", "yes!"),
         ("<title>t</title><pre>  a\n    b</pre>&lt;x&gt; &copy", "  a\n    b\n\n<x> ©"),
+        ("<div><table><tr><td>a</div></td></tr><tr><td>b</td></tr></table></div>", "a\nb"),
+        ("<ul><li><table><tr><td>a</li></ul><li>b<tr><td>c</table>d</ul>", "- a - b\n  c\n  d"),
+        ("<tr><td>long<td>b</tr><tr><td>c<td>d</tr>", "long  b\nc     d"),
+        ("<table><tr>stray <b>text</b><td>a</td></tr><tr><td>b</table>", "stray text\na\nb"),
         ("1 < 2 <!-- open", "1 < 2"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
