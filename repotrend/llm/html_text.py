@@ -25,6 +25,8 @@ WHITE = re.compile(r"[ \t\n\r\f]+")
 
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNSEEN = frozenset("head script style template noscript title iframe object datalist audio video canvas svg".split())
+#: Elements that may stand in a head; anything else ends it.
+HEAD_PARTS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements whose content is text up to their own end tag.
 RAW = frozenset("script style title textarea iframe noscript".split())
 #: Elements with an empty line around them, and those that only begin and end a line.
@@ -136,7 +138,7 @@ class _Page:
             self._close_until({"p"}, P_BARRIERS)
         if tag in IMPLIED_ENDS:
             self._close_until(*IMPLIED_ENDS[tag])
-        if tag == "body":
+        if tag == "body" or self.open[-1].tag == "head" and tag not in HEAD_PARTS:
             self._close_until({"head"}, frozenset())
         top = self.open[-1]
         if tag == "br":
@@ -159,6 +161,8 @@ class _Page:
         self._close_until({tag}, {"table"} if tag in TABLE_PARTS else CELLS)
 
     def text(self, text: str) -> None:
+        if self.open[-1].tag == "head" and WHITE.sub("", text):
+            self._close()
         top = self.open[-1]
         if not top.seen:
             return

@@ -80,6 +80,8 @@ def test_digests_show_partial_likeness():
         ("<ul><li><table><tr><td>a</li></ul><li>b<tr><td>c</table>d</ul>", "- a - b\n  c\n  d"),
         ("<tr><td>long<td>b</tr><tr><td>c<td>d</tr>", "long  b\nc     d"),
         ("<table><tr>stray <b>text</b><td>a</td></tr><tr><td>b</table>", "stray text\na\nb"),
+        ("<html><head><title>t</title><p>text", "text"),
+        ("<head>\n<meta charset=utf-8><style>s</style>\ntext <b>more</b>", "text more"),
         ("1 < 2 <!-- open", "1 < 2"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
