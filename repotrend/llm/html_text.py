@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from html import unescape
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -53,6 +54,10 @@ class _Laid(str):
     """Text whose lines stay as they are."""
 
 
+class _Preformatted(_Laid):
+    """The text of a ``pre``."""
+
+
 class _Cell(_Laid):
     """The text of a table cell."""
 
@@ -62,12 +67,15 @@ class _Row(list):
 
 
 class _Element:
-    __slots__ = ("tag", "parts", "seen", "number", "lists")
+    __slots__ = ("tag", "parts", "seen", "number", "lists", "pre")
 
-    def __init__(self, tag: str, parts: list, seen: bool, lists: int):
-        self.tag, self.parts, self.seen, self.lists = tag, parts, seen, lists
+    def __init__(self, tag: str, parts: list, seen: bool, lists: int, pre: bool):
+        self.tag, self.parts, self.seen, self.lists, self.pre = tag, parts, seen, lists, pre
         self.number = 0
 
+    def laid(self) -> str:
+        return (_preformatted if self.pre else _lines)(self.parts)
+
 
 def _lines(parts: list) -> str:
     """Lay out text pieces between breaks; a number asks for at least that many line ends, "" is a ``br``."""
@@ -85,7 +93,7 @@ def _lines(parts: list) -> str:
     def put(text: str) -> None:
         nonlocal ends
         if out:
-            out.append("\n" * max(ends, 1))
+            out.append("\n" * (max(ends, 1) - out[-1].endswith("\n")))
         out.append(text)
         ends = 0
 
@@ -106,17 +114,38 @@ def _lines(parts: list) -> str:
     return "".join(out)
 
 
+def _preformatted(parts: list) -> str:
+    """All text as it stands; blocks begin and end a line, and "" is a ``br``."""
+    out: list[str] = []
+    ends = had = 0
+    for part in _with_columns(parts):
+        if isinstance(part, int):
+            ends = max(ends, part)
+            continue
+        if part == "":
+            part = "" if isinstance(part, _Laid) else "\n"
+        if out and ends > had:
+            out.append("\n" * (ends - had))
+            had = ends
+        out.append(part)
+        ends, text = 0, part.rstrip("\n")
+        had = len(part) - len(text) + (0 if text else had)
+    return "".join(out)
+
+
 def _with_columns(parts: list) -> list:
     """``parts`` with every row as laid text, its cells in columns that all rows share."""
     rows = [part for part in parts if isinstance(part, _Row)]
     widths = [0] * max(map(len, rows), default=0)
     for row in rows:
         for column, cell in enumerate(row):
-            if len(cell) <= CELL_WIDTH:
-                widths[column] = max(widths[column], len(cell))
+            for line in cell.split("\n"):
+                if len(line) <= CELL_WIDTH:
+                    widths[column] = max(widths[column], len(line))
 
     def laid(row: _Row) -> _Laid:
-        return _Laid("  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip())
+        lines = zip_longest(*(cell.split("\n") for cell in row), fillvalue="")
+        return _Laid("\n".join("  ".join(cell.ljust(width) for cell, width in zip(line, widths)).rstrip() for line in lines))
 
     return [laid(part) if isinstance(part, _Row) else part for part in parts] if rows else parts
 
@@ -131,7 +160,7 @@ class _Page:
     """The open elements of a page while its tags are read."""
 
     def __init__(self) -> None:
-        self.open = [_Element("", [], True, 0)]
+        self.open = [_Element("", [], True, 0, False)]
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS and tag != "option":
@@ -151,7 +180,8 @@ class _Page:
             top.parts.append(self._gap(tag, top))
         own = tag in ("li", "td", "th", "tr", "table", "pre")
         lists = top.lists + (tag in ("ul", "ol"))
-        self.open.append(_Element(tag, [] if own else top.parts, top.seen and not _hidden(tag, attributes), lists))
+        seen = top.seen and not _hidden(tag, attributes)
+        self.open.append(_Element(tag, [] if own else top.parts, seen, lists, top.pre or tag == "pre"))
         if not self.open[-1].seen:
             self.open[-1].parts = []
 
@@ -166,11 +196,13 @@ class _Page:
         top = self.open[-1]
         if not top.seen:
             return
+        if top.pre:
+            text = text.replace("\r\n", "\n").replace("\r", "\n")
+            if top.tag == "pre" and not top.parts:
+                text = text.removeprefix("\n")
         text = unescape(text).replace("\0", "")
-        if any(element.tag == "pre" for element in self.open[-3:]):
-            top.parts.append(_Laid(text.strip("\n"))) if text.strip("\n") else None
-        elif text:
-            top.parts.append(text.replace("\xa0", " "))
+        if text:
+            top.parts.append(text if top.pre else text.replace("\xa0", " "))
 
     def finish(self) -> str:
         while len(self.open) > 1:
@@ -197,11 +229,13 @@ class _Page:
         if tag == "li":
             parent.number += 1
             mark = f"{parent.number}. " if parent.tag == "ol" else "- "
-            text = _lines(element.parts)
+            text = element.laid().removesuffix("\n")
             indent = " " * len(mark) if element.lists <= INDENTED_LISTS else ""
             parent.parts.append(_Laid(mark + text.replace("\n", "\n" + indent)))
         elif tag in ("td", "th"):
-            parent.parts.append(_Cell(" ".join(_lines(element.parts).split())))
+            text = element.laid()
+            kept = element.pre or any(isinstance(part, _Preformatted) for part in element.parts)
+            parent.parts.append(_Cell(text.removesuffix("\n") if kept else " ".join(text.split())))
         elif tag == "tr":
             outside = [part for part in element.parts if not isinstance(part, _Cell)]
             if any(isinstance(part, _Row) or isinstance(part, str) and part.strip() for part in outside):
@@ -210,7 +244,7 @@ class _Page:
         elif tag == "table":
             parent.parts.append(_Laid(_table(element.parts)))
         elif tag == "pre":
-            parent.parts.append(_Laid("".join(part for part in element.parts if isinstance(part, str))))
+            parent.parts.append(_Preformatted(element.laid()))
         if tag in BLOCKS:
             parent.parts.append(self._gap(tag, parent))
 

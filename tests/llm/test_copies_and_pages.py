@@ -82,6 +82,10 @@ def test_digests_show_partial_likeness():
         ("<table><tr>stray <b>text</b><td>a</td></tr><tr><td>b</table>", "stray text\na\nb"),
         ("<html><head><title>t</title><p>text", "text"),
         ("<head>\n<meta charset=utf-8><style>s</style>\ntext <b>more</b>", "text more"),
+        ("<pre><b>a</b>\n<b>c</b></pre>", "a\nc"),
+        ("<pre>\n\n a<br><code><i><b>b </b></i></code> c\n</pre>d", "\n a\nb  c\n\nd"),
+        ("<pre><div>a</div><div>  b</div></pre>", "a\n  b"),
+        ("<table><tr><td><pre>1\n2</pre><td><pre><b>if</b> a:\n    b</pre></table>", "1  if a:\n2      b"),
         ("1 < 2 <!-- open", "1 < 2"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
