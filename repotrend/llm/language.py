@@ -25,11 +25,13 @@ UNKNOWN = "und"
 SIZE = 3
 SLOTS = 1 << 18
 HASHES = 3
+#: Languages that share one word of a slot.
+WORD = 64
 MIN_SCORE = 0.3
 
 
 class LanguageFilter(NamedTuple):
-    """``slots`` has bit ``l`` set for the n-grams of ``languages[l]``; ``chance`` is each one's false-positive rate."""
+    """``slots[l // WORD]`` has bit ``l % WORD`` set for the n-grams of ``languages[l]``; ``chance`` is each one's false-positive rate."""
 
     languages: list[str]
     slots: np.ndarray
@@ -67,8 +69,7 @@ def fit_languages(docs: DataFrame, per_language: int = 1000, min_share: float =
 
     An n-gram belongs to a language if it makes up ``min_share`` of its text,
     so a language has at most ``1 / min_share`` of them, and if no other
-    language uses it ten times as much. At most 64 languages, the commonest
-    n-grams deciding, can be told apart.
+    language uses it ten times as much. Slots grow with the number of languages.
     """
     examples = labelled_examples(docs, docs.select("doc_id", F.col("lang").alias("label")), per_language)
 
@@ -94,13 +95,16 @@ def fit_languages(docs: DataFrame, per_language: int = 1000, min_share: float =
         counts.withColumn("share", share).where(F.col("share") >= min_share)
         .withColumn("most", most).where("share * 10 >= most").select("label", "ngram").toPandas()
     )
-    languages = sorted(typical["label"].unique())[:64]
-    slots = np.zeros(SLOTS, np.uint8 if len(languages) <= 8 else np.uint64)
-    for bit, language in enumerate(languages):
-        keys = typical.loc[typical["label"] == language, "ngram"].to_numpy(np.int64).view(np.uint64)
-        for places in _places(keys):
-            slots[np.unique(places)] |= slots.dtype.type(1 << bit)
-    full = [np.mean(slots >> slots.dtype.type(bit) & slots.dtype.type(1)) for bit in range(len(languages))]
+    languages = sorted(typical["label"].unique())
+    slots = np.zeros((-(-len(languages) // WORD), SLOTS), np.uint8 if len(languages) <= 8 else np.uint64)
+    one = slots.dtype.type(1)
+    ngrams = dict(iter(typical.groupby("label")["ngram"]))
+    full = []
+    for k, language in enumerate(languages):
+        word, bit = slots[k // WORD], slots.dtype.type(k % WORD)
+        for places in _places(ngrams[language].to_numpy(np.int64).view(np.uint64)):
+            word[np.unique(places)] |= one << bit
+        full.append(np.mean(word >> bit & one))
     return LanguageFilter(languages, slots, np.array(full) ** HASHES)
 
 
@@ -111,11 +115,15 @@ def identify(texts: list[str], model: LanguageFilter) -> tuple[list[str], np.nda
     if not model.languages:
         return [UNKNOWN] * len(texts), np.zeros(len(texts))
     first, *others = _places(keys)
-    masks = model.slots[first]
-    for places in others:
-        masks &= model.slots[places]
-    one = masks.dtype.type(1)
-    hits = np.stack([totals(masks >> masks.dtype.type(bit) & one, firsts) for bit in range(len(model.languages))], axis=1)
+    hits = []
+    for start, word in zip(range(0, len(model.languages), WORD), model.slots, strict=True):
+        masks = word[first]
+        for places in others:
+            masks &= word[places]
+        one = masks.dtype.type(1)
+        for bit in range(min(len(model.languages) - start, WORD)):
+            hits.append(totals(masks >> masks.dtype.type(bit) & one, firsts))
+    hits = np.stack(hits, axis=1)
     shares = (hits / np.maximum(number, 1)[:, None] - model.chance) / (1 - model.chance)
     best = shares.argmax(axis=1)
     found = [model.languages[k] if n else UNKNOWN for k, n in zip(best, number)]

@@ -38,6 +38,20 @@ def test_languages_of_unseen_and_odd_texts(spark):
     assert {r["lang_pred"] for r in language.predict_languages(asked, nothing).collect()} == {"und"}
 
 
+def test_every_one_of_many_languages_is_known(spark):
+    rng = random.Random(7)
+
+    def text(lang: int) -> str:
+        """Made-up words in letters of their own for each language."""
+        letters = [chr(0x4E00 + 10 * lang + k) for k in range(10)]
+        return " ".join("".join(rng.choices(letters, k=4)) for _ in range(300))
+
+    docs = spark.createDataFrame([(k, text(k % 130), f"l{k % 130:03}", "x") for k in range(390)], DOCUMENTS)
+    model = language.fit_languages(docs)
+    found, scores = language.identify([text(lang) for lang in range(130)], model)
+    assert found == [f"l{lang:03}" for lang in range(130)] and scores.min() >= language.MIN_SCORE
+
+
 def plain_statistics(text: str) -> tuple[int, ...]:
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     seen, repeated_lines = set(), 0
