@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def labelled_examples(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
-    """``doc_id, label, text`` of up to ``per_label`` documents of each label.
+def labelled_examples(docs: DataFrame, labels: DataFrame, per_label: int, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id, label, text`` and the columns ``keep`` of up to ``per_label`` documents of each label.
 
     ``labels`` has ``doc_id`` and ``label``; rows without either, and documents
     without a text, are no examples. An id with several labels counts with the
@@ -19,5 +19,5 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, per_label: int) -> Dat
     known = labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(F.max("label").alias("label"))
     place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id"))
     chosen = known.withColumn("place", place).where(F.col("place") <= per_label).drop("place")
-    texts = docs.where("text is not null").select("doc_id", "text")
-    return texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "label", "text")
+    texts = docs.where("text is not null").select("doc_id", "text", *keep)
+    return texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "label", "text", *keep)

@@ -127,3 +127,19 @@ def test_toxicity_of_unseen_and_odd_texts(spark):
     assert kept.columns == docs.columns and kept.count() == 302 - 75
     untrained = toxicity.fit_toxicity(docs, labels.limit(0))
     assert {r["predicted"] for r in toxicity.score_toxicity(docs, untrained).collect()} == {0}
+
+
+def test_insults_of_a_language_with_few_toxic_examples(spark):
+    rng = random.Random(9)
+
+    def row(doc: int, lang: str, toxic: bool) -> tuple:
+        """Toxic texts hold a made-up insult of their language."""
+        insult = {"aa": " grumblo", "bb": " snarfik"}[lang] * toxic
+        return doc, made_up_text(lang, rng) + insult, lang, "x"
+
+    kinds = [("aa", True), ("aa", False)] * 400 + [("bb", True), ("bb", False)] * 20
+    docs = spark.createDataFrame([row(k, *kind) for k, kind in enumerate(kinds)], DOCUMENTS)
+    labels = spark.createDataFrame([(k, int(toxic)) for k, (_, toxic) in enumerate(kinds)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(docs, labels)
+    for lang, toxic in set(kinds):
+        assert (model.score(row(0, lang, toxic)[1])[0] >= toxicity.TOXIC_FROM) == toxic
