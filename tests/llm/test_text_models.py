@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from repotrend.llm import language, quality, toxicity
+from repotrend.llm.examples import labelled_examples
 
 DOCUMENTS = "doc_id long, text string, lang string, score string"
 SYLLABLES = {"aa": "ba be bi lo lu ma".split(), "bb": "xa xe zi zo qu ku".split()}
@@ -143,3 +144,13 @@ def test_insults_of_a_language_with_few_toxic_examples(spark):
     model = toxicity.fit_toxicity(docs, labels)
     for lang, toxic in set(kinds):
         assert (model.score(row(0, lang, toxic)[1])[0] >= toxicity.TOXIC_FROM) == toxic
+
+
+def test_examples_of_a_common_label_are_ranked_in_slices(spark):
+    docs = spark.range(9000).selectExpr("id as doc_id", "'t' as text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 90 = 0) as label")
+    found = labelled_examples(docs, labels, 20)
+    first = labels.selectExpr("label", "doc_id", "row_number() over (partition by label order by xxhash64(doc_id), doc_id) as place")
+    assert {(r["label"], r["doc_id"]) for r in found.collect()} == {(r["label"], r["doc_id"]) for r in first.where("place <= 20").collect()}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"row_number\(\).*\[label#\d+, slice#\d+L?\]", plan)
