@@ -72,6 +72,16 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(popularity >= MIN_POPULARITY)
 
 
+def _repetitive(starts: np.ndarray, offsets: np.ndarray, hashed: SpanHash) -> np.ndarray:
+    """Starts of the distinct short runs in stretches without a feature, which repeat one short unit."""
+    borders = np.unique(np.concatenate((starts, offsets)))
+    found = [np.zeros(0, np.int64)]
+    for k in np.flatnonzero(np.diff(borders) >= SHORT_TEXT):
+        runs = np.arange(borders[k], borders[k + 1] - SHORT_RUN + 1)
+        found.append(runs[np.unique(hashed(runs, runs + SHORT_RUN), return_index=True)[1]])
+    return np.concatenate(found)
+
+
 def fingerprints(texts: pa.Array) -> list[bytes]:
     """The chained filters of every text. A text without features of its own is one feature; an empty one has no filter."""
     data, offsets = view(texts)
@@ -80,9 +90,14 @@ def fingerprints(texts: pa.Array) -> list[bytes]:
     ends = np.repeat(np.where(sizes < SHORT_TEXT, offsets[1:], 0), sizes)
     short = np.flatnonzero(np.arange(len(data)) + SHORT_RUN <= ends)
     hashed = SpanHash(data)
+    flat = _repetitive(starts, offsets, hashed)
+    runs = np.repeat([RUN, SHORT_RUN], [len(starts), len(flat)])
+    starts = np.concatenate((starts, flat))
+    order = np.argsort(starts, kind="stable")
+    starts, runs = starts[order], runs[order]
     of = np.searchsorted(offsets, np.concatenate((starts, short)), "right") - 1
     bare = np.setdiff1d(np.flatnonzero(sizes), of)
-    keys = np.concatenate((hashed(starts, starts + RUN), hashed(short, short + SHORT_RUN), hashed(offsets[bare], offsets[bare + 1])))
+    keys = np.concatenate((hashed(starts, starts + runs), hashed(short, short + SHORT_RUN), hashed(offsets[bare], offsets[bare + 1])))
     of = np.concatenate((of, bare))
     order = np.argsort(of, kind="stable")
     keys, of = keys[order], of[order]

@@ -65,6 +65,9 @@ def test_digests_show_partial_likeness():
     likeness = similarity_digest.likeness
     assert likeness(together[0], together[4]) == 1 and likeness(together[1], together[0]) == 0
     assert likeness(together[0], together[3]) > 0.6 > 0.2 > likeness(together[0], together[2])
+    repeated = ["again " * 400, "again " * 300 + other[:600], "never " * 400]
+    same, edited, unlike = similarity_digest.fingerprints(pa.array(repeated))
+    assert likeness(same, edited) > 0.6 > 0.2 > likeness(same, unlike)
 
 
 @pytest.mark.parametrize(
