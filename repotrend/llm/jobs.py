@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repotrend.llm import html_text, language, packing, pieces, quality, sharding, simhash, toxicity
+from repotrend.llm import html_text, language, line_dedup, packing, pieces, quality, sharding, simhash, toxicity
 from repotrend.sources.tables import read_table
 
 
@@ -83,3 +83,8 @@ def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of every page, with its block, list and table layout."""
     return html_text.extract_text(read_table(spark, folder, "pages"))
+
+
+def deduplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Line counts and a checksum of every document's text once lines that an earlier document holds are gone."""
+    return line_dedup.dedup_digests(read_table(spark, folder, "documents"))
