@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from repotrend.functions.formats import ratio_rounded, round_half_away
 from repotrend.operators.ranking import rank_by_velocity, rank_in_category
+from repotrend.sources.tables import new_run_folder
 
 LANGUAGE_STATS_COLUMNS = (
     "language", "repo_count", "unique_owners", "total_stars", "avg_stars", "max_stars",
@@ -191,21 +192,20 @@ def trending_base(metrics: DataFrame, growth: DataFrame) -> DataFrame:
 
 
 def with_ranks(base: DataFrame, *rankings: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Add the columns of ``rankings`` to the unranked trending table.
+    """Add the columns of ``rankings`` to the unranked trending table, whose ids are unique.
 
-    Only ids and sort keys are ranked; the positions are joined back by id.
-    Rows that share an id are told apart by their order within it.
+    The unranked table is written once while the plan is built. Ids and sort
+    keys are ranked from that copy, and the positions are joined back by id.
     """
-    keys = ["ai_category", "stars_count", "stars_gained_1d", "stars_gained_7d"]
-    copy = F.row_number().over(Window.partitionBy("repo_id").orderBy(*keys))
-    narrow = base.select("repo_id", *keys).withColumn("_copy", copy)
-    ranked = narrow
+    path = new_run_folder(base.sparkSession, "trending")
+    base.write.parquet(path)
+    copy = base.sparkSession.read.schema(base.schema).parquet(path)
+    narrow = ranked = copy.select("repo_id", "ai_category", "stars_count", "stars_gained_1d", "stars_gained_7d")
     for ranking in rankings:
         ranked = ranking(ranked)
     added = [c for c in ranked.columns if c not in narrow.columns]
-    positions = ranked.select(F.col("repo_id").alias("_id"), F.col("_copy").alias("_nth"), *added)
-    same = F.col("repo_id").eqNullSafe(F.col("_id")) & (F.col("_copy") == F.col("_nth"))
-    return base.withColumn("_copy", copy).join(positions, same).select(*base.columns, *added)
+    positions = ranked.select(F.col("repo_id").alias("_id"), *added)
+    return copy.join(positions, F.col("repo_id").eqNullSafe(F.col("_id"))).drop("_id")
 
 
 def trending_repos(metrics: DataFrame, growth: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Keyed merges: the raw repository upsert and the star-history snapshot merge.
 
 Parquet has no ``MERGE INTO``; both merges are expressed as joins and a keyed
-pick, and the table layer (``sources.tables``) writes the result so that a
+pick over the parts of the table that the batch touches, and the table layer (``sources.tables``) writes the result so that a
 half-finished run never replaces live data.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repotrend.functions.formats import date_lit
+from repotrend.sources.tables import BUCKET, BUCKETS, read_buckets, with_bucket, write_parts
 
 HISTORY_KEY = ("repo_id", "snapshot_date")
 
@@ -51,6 +52,24 @@ def upsert_by_key(
     return untouched.unionByName(merged)
 
 
+def upsert_into(root: str, updates: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """Merge ``updates`` by ``id`` into the bucketed table at ``root`` as ``upsert_by_key`` does; returns the new table.
+
+    Only buckets that hold an id of ``updates`` are read and written anew. Their
+    numbers reach the driver, so that no other bucket's files are opened.
+    """
+    spark = updates.sparkSession
+    touched = [r[0] for r in with_bucket(updates.select("id"), "id", buckets).select(BUCKET).distinct().collect()]
+    current = read_buckets(spark, root, buckets=buckets)
+    if current is None:
+        raise FileNotFoundError(f"no table under {root}")
+    if touched:
+        held = current.where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+        write_parts(with_bucket(upsert_by_key(held, updates), "id", buckets), root, BUCKET)
+        current = read_buckets(spark, root, buckets=buckets)
+    return current.drop(BUCKET)
+
+
 def merge_snapshots(
     history: DataFrame,
     batch: DataFrame,

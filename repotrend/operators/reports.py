@@ -272,3 +272,14 @@ def repo_language_shares(languages: DataFrame) -> DataFrame:
         "owner", "repo", "language", "bytes",
         F.try_divide(F.col("bytes").cast("double"), F.sum("bytes").over(per_repo).cast("double")).alias("share"),
     )
+
+
+def repo_profiles(raw: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Every raw repository with its side data, matched by exact name; counts and sums are 0 where there is none."""
+    numbers = [
+        "language_count", "code_bytes", "topic_count", "contributors", "bots", "total_contributions", "release_count",
+    ]
+    return raw.select("id", "full_name").join(profiles, "full_name", "left").fillna(0, numbers).select(
+        "id", "full_name", "language_count", "code_bytes", "main_language", "topic_count", "contributors", "bots",
+        "total_contributions", "release_count", "latest_tag", "latest_published_at",
+    )

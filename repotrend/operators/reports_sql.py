@@ -6,6 +6,8 @@ from repotrend.sources.responses_sql import (
     _SEARCH_PAGES,
     REPO_CONTRIBUTORS_SQL,
     REPO_LANGUAGES_SQL,
+    REPO_RELEASES_SQL,
+    REPO_TOPICS_SQL,
     VALID_PAGES_SQL,
 )
 
@@ -420,3 +422,53 @@ SELECT repo_id, full_name, ai_category, stars_count, avg_daily_stars_7d, stars_p
        CASE WHEN stars_per_day = 0 THEN NULL ELSE avg_daily_stars_7d / stars_per_day END AS momentum_ratio
 FROM t
 """
+
+REPO_PROFILES_SQL = f"""
+WITH l AS (SELECT concat(owner, '/', repo) AS full_name, count(*) AS language_count, sum(bytes) AS code_bytes,
+                  first(language ORDER BY bytes DESC, language) AS main_language FROM ({REPO_LANGUAGES_SQL}) GROUP BY 1),
+t AS (SELECT concat(owner, '/', repo) AS full_name, count(*) AS topic_count FROM ({REPO_TOPICS_SQL}) GROUP BY 1),
+c AS (SELECT concat(owner, '/', repo) AS full_name, count(*) AS contributors, count(*) FILTER (type = 'Bot') AS bots,
+             sum(contributions) AS total_contributions FROM ({REPO_CONTRIBUTORS_SQL}) GROUP BY 1),
+r AS (SELECT concat(owner, '/', repo) AS full_name, count(*) AS release_count,
+             first(tag_name ORDER BY published_at DESC NULLS LAST, release_id DESC) AS latest_tag,
+             first(published_at ORDER BY published_at DESC NULLS LAST, release_id DESC) AS latest_published_at
+      FROM ({REPO_RELEASES_SQL}) GROUP BY 1)
+SELECT id, full_name, coalesce(language_count, 0) AS language_count, CAST(coalesce(code_bytes, 0) AS BIGINT) AS code_bytes,
+       main_language, coalesce(topic_count, 0) AS topic_count, coalesce(contributors, 0) AS contributors,
+       coalesce(bots, 0) AS bots, CAST(coalesce(total_contributions, 0) AS BIGINT) AS total_contributions,
+       coalesce(release_count, 0) AS release_count, latest_tag, latest_published_at
+FROM repositories LEFT JOIN l USING (full_name) LEFT JOIN t USING (full_name) LEFT JOIN c USING (full_name)
+LEFT JOIN r USING (full_name)
+"""
+
+# Unnests every valid page, numbers the items of each request, and only then applies the cap.
+REFRESH_TERMS_SQL = f"""
+WITH v AS ({VALID_PAGES_SQL}),
+bodies AS (SELECT DISTINCT load_id, search_query, page, extracted_at, body FROM api_responses
+           WHERE endpoint = 'search' AND status = 200),
+items AS (SELECT v.load_id, v.search_query, v.page, unnest(range(v.item_count)) AS place, b.body
+          FROM v JOIN bodies b USING (load_id, search_query, page, extracted_at)),
+placed AS (SELECT i.*, t.max_repos, CAST(json_extract(body, '$.items[' || place || '].id') AS BIGINT) AS id,
+                  row_number() OVER (PARTITION BY load_id, search_query ORDER BY page, place) AS nth
+           FROM items i JOIN search_terms t ON t.term = i.search_query AND t.in_daily_run),
+counted AS (SELECT * FROM placed WHERE nth <= max_repos)
+SELECT t.term, count(DISTINCT c.load_id) AS requests, count(c.load_id) AS hits, count(DISTINCT c.id) AS repositories,
+       count(DISTINCT c.id) FILTER (c.id NOT IN (SELECT id FROM repositories)) AS new_repositories
+FROM search_terms t LEFT JOIN counted c ON c.search_query = t.term WHERE t.in_daily_run GROUP BY t.term
+"""
+
+# Merging the day into the history leaves its rows of other days and adds those the day lacked.
+BUILD_MODELS_SQL = f"""
+WITH s AS ({STAGE_REPOSITORIES_SQL}), gm AS ({GROWTH_METRICS_SQL}), h AS ({MERGE_SNAPSHOTS_SQL}), t AS ({TRENDING_REPOS_SQL}),
+today AS (SELECT repo_id, max_by(stars_count, (extracted_at, stars_count)) AS stars FROM h, ({CLOCK_SQL}) c
+          WHERE snapshot_date = c.as_of AND stars_count IS NOT NULL GROUP BY repo_id)
+SELECT layer, model, kind, row_count, CAST(total_stars AS BIGINT) AS total_stars FROM (
+  SELECT 'staging' AS layer, 'stage_repositories' AS model, 'view' AS kind, count(*) AS row_count, sum(stars_count) AS total_stars FROM s
+  UNION ALL SELECT 'intermediate', 'growth_metrics', 'view', count(*), sum(stars_count) FROM gm
+  UNION ALL SELECT 'marts', 'dim_repositories', 'table', count(*), sum(stars_count) FROM gm
+  UNION ALL SELECT 'marts', 'language_trends', 'table', count(DISTINCT primary_language), sum(stars_count) FROM gm
+            WHERE primary_language IS NOT NULL
+  UNION ALL SELECT 'marts', 'star_history', 'incremental', count(*), sum(stars_count) FROM h
+  UNION ALL SELECT 'marts', 'star_growth', 'view', count(*), sum(stars) FROM today
+  UNION ALL SELECT 'marts', 'trending_repos', 'table', count(*), sum(stars_count) FROM t)
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repotrend.functions.formats import date_lit
@@ -41,12 +41,25 @@ def search_filter(
     return raw.filter(cond)
 
 
+#: Letters in the runs by which terms are looked up.
+RUN_LENGTH = 3
+
+
+def _runs(text: Column, length: int) -> Column:
+    """All runs of ``length`` characters in ``text``."""
+    letters = F.split(text, "")
+    return F.transform(letters, lambda first, at: F.concat(first, *[F.get(letters, at + k) for k in range(1, length)]))
+
+
 def match_terms(catalog: DataFrame, terms: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Pairs (term, id) where the lower-cased term occurs in the lower-cased name,
     description or any topic of the repository.
 
-    Substring matching has no join key, so every repository meets every term;
-    Spark broadcasts the shorter side if its size allows.
+    A term can only occur in a text that holds the term's first ``RUN_LENGTH``
+    characters. Each repository is indexed by the distinct runs in its texts,
+    terms are joined on their first run, and the pairs found are verified.
+    Shorter terms are looked up by runs of their own length; which of the few
+    lengths occur is asked for while the plan is built. Ids are unique.
     """
     texts = catalog.select(
         "id",
@@ -55,14 +68,21 @@ def match_terms(catalog: DataFrame, terms: DataFrame, extra: tuple[str, ...] = (
         F.lower("description").alias("_desc"),
         F.transform("topics", lambda t: F.lower(t)).alias("_topics"),
     )
-    term_rows = terms.select("term").distinct().withColumn("_needle", F.lower("term"))
+    term_rows = terms.select("term").distinct().withColumn("_needle", F.lower("term")).withColumn(
+        "_run", F.substring("_needle", 1, RUN_LENGTH)
+    )
+    lengths = [r[0] for r in term_rows.select(F.char_length("_run")).distinct().collect() if r[0] is not None]
+    whole = F.concat_ws("\n", "_name", "_desc", "_topics")
+    runs = F.concat(*[_runs(whole, n) if n else F.array(F.lit("")) for n in lengths], F.array().cast("array<string>"))
+    index = texts.select("id", F.explode(F.array_distinct(runs)).alias("_run"))
+    found = index.join(term_rows, "_run").select("id", "term", "_needle")
     needle = F.col("_needle")
     hit = (
         F.col("_name").contains(needle)
         | F.col("_desc").contains(needle)
         | F.coalesce(F.exists("_topics", lambda t: t.contains(needle)), F.lit(False))
     )
-    return texts.join(term_rows, hit, "inner").select("term", "id", *extra)
+    return texts.join(found, "id").where(hit).select("term", "id", *extra)
 
 
 def top_per_query(
@@ -105,3 +125,37 @@ def harvest(
     kept = pairs.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= max_repos_per_query)
     winner = kept.groupBy("id").agg(F.max("term").alias("_term"))
     return eligible.join(winner, "id", "inner").withColumn("search_query", F.col("_term")).select(*catalog.columns)
+
+
+def search_term_review(terms: DataFrame, hits: DataFrame, catalog: DataFrame) -> DataFrame:
+    """What each configured term contributes: repositories found, found by it alone, and new to the catalog.
+
+    ``closest_term`` is the other configured term with which it shares the
+    largest part of what either finds (``overlap``), null if they share nothing.
+    Ids are first counted by the set of terms that find them; terms are compared
+    over these few sets, not over the ids.
+    """
+    by_id = hits.groupBy("id").agg(F.array_sort(F.collect_set("search_query")).alias("found_by"))
+    known = catalog.select("id", F.lit(True).alias("known")).distinct()
+    sets = by_id.join(known, "id", "left").groupBy("found_by", F.col("known").isNull().alias("is_new")).agg(F.count("*").alias("ids"))
+    of_term = sets.select(F.explode("found_by").alias("term"), "found_by", "is_new", "ids")
+    found = of_term.groupBy("term").agg(
+        F.sum("ids").alias("found"),
+        F.sum(F.when(F.size("found_by") == 1, F.col("ids")).otherwise(0)).alias("only_here"),
+        F.sum(F.when(F.col("is_new"), F.col("ids")).otherwise(0)).alias("new_repositories"),
+    )
+    mine = terms.select("term", "list_position").join(found, "term", "left").fillna(0, ["found", "only_here", "new_repositories"])
+    others = mine.select(F.col("term").alias("other"), F.col("list_position").alias("other_position"), F.col("found").alias("other_found"))
+    shared = of_term.select("term", F.explode("found_by").alias("other"), "ids").where("term <> other").groupBy("term", "other").agg(
+        F.sum("ids").alias("both")
+    )
+    compared = shared.join(mine.select("term", "found"), "term").join(others, "other").withColumn(
+        "overlap", F.col("both") / (F.col("found") + F.col("other_found") - F.col("both"))
+    )
+    closest = compared.groupBy("term").agg(
+        F.min(F.struct((-F.col("overlap")).alias("less"), F.col("other_position"), F.col("other"))).alias("best")
+    )
+    return mine.join(closest, "term", "left").select(
+        "term", "found", "only_here", "new_repositories", F.col("best.other").alias("closest_term"),
+        F.coalesce(-F.col("best.less"), F.lit(0.0)).alias("overlap"),
+    )

@@ -62,3 +62,20 @@ WHERE (c.column_name = 'repo_id' AND s.repo_id IS NULL)
    OR (c.column_name = 'stars_count' AND s.stars_count IS NULL)
    OR (c.column_name = 'snapshot_date' AND s.snapshot_date IS NULL)
 """
+
+# Compares every pair of terms over the sets of ids themselves.
+SEARCH_TERM_REVIEW_SQL = """
+WITH f AS (SELECT DISTINCT search_query AS term, id FROM repo_hits),
+own AS (SELECT t.term, t.list_position, f.id FROM search_terms t LEFT JOIN f ON f.term = t.term),
+n AS (SELECT term, list_position, count(id) AS found,
+             count(id) FILTER (id IN (SELECT id FROM f GROUP BY id HAVING count(*) = 1)) AS only_here,
+             count(id) FILTER (id NOT IN (SELECT id FROM repositories)) AS new_repositories
+      FROM own GROUP BY ALL),
+pairs AS (SELECT a.term, b.term AS other, count(*) AS both_find FROM own a JOIN own b ON a.id = b.id AND a.term <> b.term GROUP BY ALL),
+best AS (SELECT p.term, p.other, p.both_find / (a.found + b.found - p.both_find) AS overlap,
+                row_number() OVER (PARTITION BY p.term ORDER BY p.both_find / (a.found + b.found - p.both_find) DESC,
+                                   b.list_position, p.other) AS rn
+         FROM pairs p JOIN n a ON a.term = p.term JOIN n b ON b.term = p.other)
+SELECT n.term, n.found, n.only_here, n.new_repositories, best.other AS closest_term, coalesce(best.overlap, 0) AS overlap
+FROM n LEFT JOIN best ON best.term = n.term AND best.rn = 1
+"""

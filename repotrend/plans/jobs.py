@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotrend.operators import history as hist
-from repotrend.operators import marts, metrics, quality, ranking, reports, search
-from repotrend.operators.merge import upsert_by_key
+from repotrend.operators import marts, metrics, quality, ranking, reports, search, trends
+from repotrend.operators.merge import upsert_into
+from repotrend.plans import models
 from repotrend.plans import refresh as runs
 from repotrend.sources import responses as resp
 from repotrend.sources.tables import (
@@ -31,6 +32,7 @@ from repotrend.sources.tables import (
     publish,
     read_days,
     read_table,
+    register_parts,
     table_path,
     write_days,
     write_version,
@@ -153,14 +155,15 @@ def ingest_search_responses(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_folder(spark, "ingest")
     hits = spark.read.parquet(write_version(resp.ingestible_records(responses), f"{root}/hits"))
     write_version(resp.failed_loads(responses), f"{root}/failed_loads")
-    return spark.read.parquet(write_version(upsert_by_key(_raw(spark, folder), hits), f"{root}/repositories"))
+    register_parts(spark, f"{root}/repositories", table_path(folder, "repositories"))
+    return upsert_into(f"{root}/repositories", hits)
 
 
 def upsert_repositories(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the latest hit batch into the raw table, written to a new version and switched over."""
+    """Merge the latest hit batch into the raw table; buckets that it touches are written anew and switched over."""
     root = new_run_folder(spark, "upsert") + "/repositories"
-    merged = upsert_by_key(_raw(spark, folder), read_table(spark, folder, "repo_hits"))
-    return spark.read.parquet(write_version(merged, root))
+    register_parts(spark, root, table_path(folder, "repositories"))
+    return upsert_into(root, read_table(spark, folder, "repo_hits"))
 
 
 # --- history ------------------------------------------------------------------
@@ -215,6 +218,17 @@ def daily_star_counts(spark: SparkSession, folder: str) -> DataFrame:
     return hist.daily_star_counts(read_table(spark, folder, "star_observations"))
 
 
+def star_surges(spark: SparkSession, folder: str) -> DataFrame:
+    """Days with more new stars than the week before; negative counts are reading errors and left out."""
+    observed = read_table(spark, folder, "star_observations").where("stars_count >= 0")
+    return trends.star_surges(hist.backfill_star_history(observed, _raw(spark, folder)))
+
+
+def growth_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    clock = run_clock(spark, folder)
+    return trends.growth_timeline(_snapshots(spark, folder), _metrics(spark, folder, clock), clock.as_of)
+
+
 def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the staged view, the growth metrics table and an incremental history; read back the table."""
     clock = run_clock(spark, folder)
@@ -228,6 +242,15 @@ def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
     return growth
 
 
+def build_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and publish the seven models under the folder's lasting root, and list them."""
+    clock = run_clock(spark, folder)
+    return models.build_models(
+        spark, lasting_root(spark, folder, "models"), table_path(folder, "repositories"), table_path(folder, "star_snapshots"),
+        clock.as_of, clock.now,
+    )
+
+
 # --- metrics ------------------------------------------------------------------
 
 def stage_repositories(spark: SparkSession, folder: str) -> DataFrame:
@@ -428,6 +451,18 @@ def contributor_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.contributor_counts(resp.repo_contributors(_responses(spark, folder)))
 
 
+def repo_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every repository with its languages, topics, contributors and releases.
+
+    The responses are scanned once and dealt out by endpoint; each kind of side data reads its own part.
+    """
+    side = _responses(spark, folder).where(F.col("endpoint").isin(list(resp.SIDE_ENDPOINTS)))
+    path = new_run_folder(spark, "side")
+    side.write.partitionBy("endpoint").parquet(path)
+    profiles = resp.side_profiles(spark.read.schema(side.schema).parquet(path))
+    return reports.repo_profiles(_raw(spark, folder), profiles)
+
+
 def repo_language_shares(spark: SparkSession, folder: str) -> DataFrame:
     return reports.repo_language_shares(resp.repo_languages(_responses(spark, folder)))
 
@@ -452,6 +487,11 @@ def harvest(spark: SparkSession, folder: str) -> DataFrame:
     return search.harvest(_raw(spark, folder), read_table(spark, folder, "search_terms"))
 
 
+def search_term_review(spark: SparkSession, folder: str) -> DataFrame:
+    terms, hits = (read_table(spark, folder, name) for name in ("search_terms", "repo_hits"))
+    return search.search_term_review(terms, hits, _raw(spark, folder))
+
+
 # --- checks -------------------------------------------------------------------
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -511,3 +551,12 @@ def weekly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     runs.initialise(spark, warehouse, table_path(folder, "repositories"), table_path(folder, "star_snapshots"))
     terms = read_table(spark, folder, "search_terms")
     return runs.refresh(spark, _responses(spark, folder), warehouse, clock.as_of, clock.now, terms=terms)
+
+
+def refresh_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """One run for the terms of the daily list, each request capped at its term's limit; reported term by term."""
+    clock = run_clock(spark, folder)
+    warehouse = runs.Warehouse(new_run_folder(spark, "terms"))
+    runs.initialise(spark, warehouse, table_path(folder, "repositories"), table_path(folder, "star_snapshots"))
+    terms = read_table(spark, folder, "search_terms").where("in_daily_run").select("term", "max_repos")
+    return runs.refresh_terms(spark, _responses(spark, folder), terms, warehouse, clock.as_of, clock.now)

@@ -2,8 +2,8 @@
 
 A run keeps its state in a warehouse folder:
 
-* ``raw/repositories`` -- versioned; each run writes the merged table to a new
-  version and switches over only after the write succeeded;
+* ``raw/repositories`` -- kept in buckets by id; a run replaces only the buckets
+  its hits fall into, and switches over only after the write succeeded;
 * ``history/star_history`` -- one row per repository and day; a run replaces only
   its own day;
 * ``marts/*`` and ``checks/*`` -- versioned, replaced on every run.
@@ -26,14 +26,14 @@ from repotrend.functions.formats import date_lit
 from repotrend.functions.schemas import HISTORY_COLUMNS
 from repotrend.operators import history as hist
 from repotrend.operators import marts, metrics, quality, reports
-from repotrend.operators.merge import merge_day, upsert_by_key
+from repotrend.operators.merge import merge_day, upsert_into
 from repotrend.sources import responses as resp
 from repotrend.sources.tables import (
-    current_version,
-    read_current,
+    BUCKET,
+    BUCKETS,
+    read_buckets,
     read_days,
-    register_days,
-    register_version,
+    register_parts,
     write_days,
     write_version,
 )
@@ -46,6 +46,7 @@ class Warehouse:
     """Locations of a refresh run's tables under one root folder."""
 
     root: str
+    buckets: int = BUCKETS
 
     @property
     def raw(self) -> str:
@@ -72,10 +73,15 @@ def initialise(spark: SparkSession, warehouse: Warehouse, raw_path: str, history
     Both Parquet tables are used where they lie and never changed. A warehouse
     that has tables keeps them.
     """
-    if current_version(spark, warehouse.raw) is None:
-        register_version(spark, warehouse.raw, raw_path)
+    if read_buckets(spark, warehouse.raw, buckets=warehouse.buckets) is None:
+        register_parts(spark, warehouse.raw, raw_path)
     if read_days(spark, warehouse.history) is None:
-        register_days(spark, warehouse.history, history_path)
+        register_parts(spark, warehouse.history, history_path)
+
+
+def read_repositories(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """The raw table as it is now; later runs do not change what this reads."""
+    return read_buckets(spark, warehouse.raw, buckets=warehouse.buckets).drop(BUCKET)
 
 
 def read_history(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
@@ -103,20 +109,22 @@ def refresh(
     run_checks: bool = True,
     terms: DataFrame | None = None,
     full_refresh: bool = False,
+    records: DataFrame | None = None,
 ) -> DataFrame:
     """One run; returns the run summary over the staged raw table.
 
     By default every valid search page of ``responses`` is merged into the raw
     table.  With ``terms`` (``term``, ``max_repos``) only hits of those terms
-    are, each term up to its own limit.  ``full_refresh`` starts the star
+    are, each term up to its own limit; ``records`` are merged instead of
+    either if the caller has chosen them.  ``full_refresh`` starts the star
     history afresh with this run's day.
     """
     write_version(resp.failed_loads(responses), warehouse.check("failed_loads"))
 
-    incoming = resp.ingestible_records(responses) if terms is None else weekly_hits(responses, terms)
-    hits = spark.read.parquet(write_version(incoming, warehouse.hits))
-    merged = upsert_by_key(read_current(spark, warehouse.raw), hits)
-    raw = spark.read.parquet(write_version(merged, warehouse.raw))
+    if records is None:
+        records = resp.ingestible_records(responses) if terms is None else weekly_hits(responses, terms)
+    hits = spark.read.parquet(write_version(records, warehouse.hits))
+    raw = upsert_into(warehouse.raw, hits, warehouse.buckets)
     staged = metrics.stage_repositories(raw, as_of)
     growth_input = metrics.growth_metrics(staged, as_of)
 
@@ -151,3 +159,27 @@ def weekly_hits(responses: DataFrame, terms: DataFrame) -> DataFrame:
     ranked = latest.join(caps, "search_query", "inner").withColumn("_rn", F.row_number().over(w))
     # The fixed bound lets every task drop a common term's surplus before the shuffle.
     return ranked.filter((F.col("_rn") <= largest) & (F.col("_rn") <= F.col("max_repos"))).select(*records.columns)
+
+
+def refresh_terms(
+    spark: SparkSession, responses: DataFrame, terms: DataFrame, warehouse: Warehouse, as_of: dt.date, now: dt.datetime,
+) -> DataFrame:
+    """One run for the listed ``terms`` (``term``, ``max_repos``), reported term by term.
+
+    Of every search request for a term, exactly as typed, the first
+    ``max_repos`` items count. They are merged, and history, marts and checks
+    follow as in ``refresh``; every mart is rebuilt, the history is kept. A term
+    without responses is reported with zeros.
+    """
+    before = read_repositories(spark, warehouse).select("id", F.lit(True).alias("known"))
+    counted = resp.first_records(responses, terms.select(F.col("term").alias("search_query"), "max_repos"))
+    counted = spark.read.parquet(write_version(counted, f"{warehouse.root}/raw/term_hits"))
+    refresh(spark, responses, warehouse, as_of, now, records=counted)
+    by_id = counted.groupBy("search_query", "id").agg(F.count("*").alias("hits")).join(before, "id", "left")
+    found = by_id.groupBy("search_query").agg(
+        F.sum("hits").alias("hits"), F.count("*").alias("repositories"), F.count_if(F.col("known").isNull()).alias("new_repositories")
+    )
+    requests = counted.select("search_query", "load_id").distinct().groupBy("search_query").agg(F.count("*").alias("requests"))
+    numbers = ["requests", "hits", "repositories", "new_repositories"]
+    report = found.join(requests, "search_query").withColumnRenamed("search_query", "term")
+    return terms.select("term").join(report, "term", "left").fillna(0, numbers).select("term", *numbers)

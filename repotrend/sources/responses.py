@@ -12,7 +12,7 @@ reduced row per page, so no request is ever gathered on the driver.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,10 +86,9 @@ def _in_order(pages: DataFrame, request: Sequence[str], ends_here: Column, max_p
     return (F.col("page") == F.row_number().over(w)) & (F.col("page") <= max_pages) & ~ended_before
 
 
-def parsed_search_pages(responses: DataFrame, distinct: bool = True) -> DataFrame:
-    """Status-200 search pages with the body parsed; identical re-landed rows count once if ``distinct``."""
+def parsed_search_pages(responses: DataFrame) -> DataFrame:
+    """Status-200 search pages with the body parsed."""
     rows = _endpoint(responses, "search").filter(F.col("status") == 200)
-    rows = rows.dropDuplicates() if distinct else rows
     return rows.withColumn("parsed", F.from_json("body", SEARCH_PAGE))
 
 
@@ -135,18 +134,32 @@ def _exploded_items(pages: DataFrame) -> DataFrame:
     )
 
 
+def _items_once(responses: DataFrame, columns: Callable[[Column], list[Column]]) -> DataFrame:
+    """``columns`` of every item of every status-200 search page; a page landed again without any change counts once.
+
+    Pages are told apart by all their other fields and a hash of the body, so
+    items travel with the columns asked for and page bodies stay where they are.
+    """
+    page = [c for c in responses.columns if c != "body"]
+    items = parsed_search_pages(responses).select(
+        F.struct(*page, F.sha2("body", 256)).alias("_page"), "load_id", "search_query", "page", "extracted_at",
+        F.posexplode("parsed.items").alias("position", "item"),
+    )
+    wanted = items.select("_page", F.col("position").alias("_position"), *columns(F.col("item")))
+    return wanted.dropDuplicates(["_page", "_position"]).drop("_page", "_position")
+
+
 def search_hits(responses: DataFrame) -> DataFrame:
     """Every item of every status-200 search page, stamped with term, page and time."""
-    items = _exploded_items(parsed_search_pages(responses))
-    return items.select(
-        "load_id", "search_query", "page", F.col("position").cast("int").alias("position"), "extracted_at",
-        F.col("item.id").alias("id"),
-        F.col("item.full_name").alias("full_name"),
-        F.col("item.owner.login").alias("owner_login"),
-        F.col("item.stargazers_count").alias("stargazers_count"),
-        F.col("item.language").alias("language"),
-        F.col("item.topics").alias("topics"),
-    )
+    return _items_once(responses, lambda item: [
+        *map(F.col, ("load_id", "search_query", "page")), F.col("position").cast("int").alias("position"), F.col("extracted_at"),
+        item["id"].alias("id"),
+        item["full_name"].alias("full_name"),
+        item["owner"]["login"].alias("owner_login"),
+        item["stargazers_count"].alias("stargazers_count"),
+        item["language"].alias("language"),
+        item["topics"].alias("topics"),
+    ])
 
 
 def flatten_item(item: Column) -> dict[str, Column]:
@@ -165,16 +178,14 @@ def flatten_item(item: Column) -> dict[str, Column]:
     return out
 
 
-def _raw_rows(items: DataFrame) -> DataFrame:
-    cols = flatten_item(F.col("item"))
-    return items.select(*[
-        cols[c].alias(c) if c in cols else F.col(c) for c in RAW_COLUMNS
-    ])
+def _raw_columns(item: Column) -> list[Column]:
+    cols = flatten_item(item)
+    return [cols[c].alias(c) if c in cols else F.col(c) for c in RAW_COLUMNS]
 
 
 def flatten_records(responses: DataFrame) -> DataFrame:
     """Every item of every status-200 search page as a raw repository row (no paging rules)."""
-    return _raw_rows(_exploded_items(parsed_search_pages(responses)))
+    return _items_once(responses, _raw_columns)
 
 
 def ingestible_records(responses: DataFrame) -> DataFrame:
@@ -183,8 +194,24 @@ def ingestible_records(responses: DataFrame) -> DataFrame:
     A page landed twice gives its rows twice; the merge keeps one row per id.
     """
     keys = ["load_id", "search_query", "page", "extracted_at"]  # of a page fetched twice only the copy that counts
-    pages = parsed_search_pages(responses, distinct=False).join(valid_pages(responses).select(*keys), keys, "left_semi")
-    return _raw_rows(_exploded_items(pages))
+    pages = parsed_search_pages(responses).join(valid_pages(responses).select(*keys), keys, "left_semi")
+    return _exploded_items(pages).select(*_raw_columns(F.col("item")))
+
+
+def first_records(responses: DataFrame, caps: DataFrame) -> DataFrame:
+    """Raw rows of the first ``max_repos`` items of each search request for a term in ``caps`` (``search_query, max_repos``).
+
+    Items count by page, then by place, on the pages ``valid_pages`` keeps; an
+    item that landed twice counts once. Pages past the limit are never parsed.
+    """
+    request = Window.partitionBy("load_id", "search_query").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
+    room = F.col("max_repos") - F.coalesce(F.sum("item_count").over(request), F.lit(0))
+    pages = valid_pages(responses).join(caps, "search_query").withColumn("_room", room).where("_room > 0")
+    keys = ["load_id", "search_query", "page", "extracted_at"]
+    read = _endpoint(responses, "search").filter(F.col("status") == 200).join(pages.select(*keys, "_room"), keys)
+    items = read.select(*keys, "_room", F.posexplode(F.from_json("body", SEARCH_PAGE)["items"]).alias("_position", "item"))
+    rows = items.where("_position < _room").select(F.col("page").alias("_page"), "_position", *_raw_columns(F.col("item")))
+    return rows.dropDuplicates(["load_id", "search_query", "_page", "_position"]).drop("_page", "_position")
 
 
 def _latest_object(responses: DataFrame, endpoint: str) -> DataFrame:
@@ -290,3 +317,32 @@ def repo_releases(responses: DataFrame, max_pages: int = RELEASE_MAX_PAGES) -> D
         utc_timestamp(F.col("w.e.published_at")).alias("published_at"),
         F.col("w.extracted_at").alias("extracted_at"),
     )
+
+
+#: Endpoints whose responses describe single repositories beyond their details.
+SIDE_ENDPOINTS = ("languages", "topics", "contributors", "releases")
+
+
+def side_profiles(side: DataFrame) -> DataFrame:
+    """Per ``full_name`` (owner, slash, repo) what its side responses tell: languages, topics, contributors, releases.
+
+    ``side`` holds the responses of ``SIDE_ENDPOINTS``; it is read once per
+    endpoint, so it should be partitioned by that column. Each kind is counted
+    per repository first, and the four kinds are joined by one more grouping.
+    """
+    name = F.concat_ws("/", "owner", "repo").alias("full_name")
+    languages = repo_languages(side).groupBy(name).agg(
+        F.count("*").alias("language_count"), F.sum("bytes").alias("code_bytes"),
+        F.min(F.struct((-F.col("bytes")).alias("less"), "language")).alias("most"),
+    ).withColumn("main_language", F.col("most.language")).drop("most")
+    topics = repo_topics(side).groupBy(name).agg(F.count("*").alias("topic_count"))
+    people = repo_contributors(side).groupBy(name).agg(
+        F.count("*").alias("contributors"), F.count_if(F.col("type") == "Bot").alias("bots"),
+        F.sum("contributions").alias("total_contributions"),
+    )
+    newest = F.max_by(F.struct("tag_name", "published_at"), F.struct("published_at", "release_id"))
+    releases = repo_releases(side).groupBy(name).agg(F.count("*").alias("release_count"), newest.alias("r")).select(
+        "full_name", "release_count", F.col("r.tag_name").alias("latest_tag"), F.col("r.published_at").alias("latest_published_at")
+    )
+    kinds = languages.unionByName(topics, True).unionByName(people, True).unionByName(releases, True)
+    return kinds.groupBy("full_name").agg(*[F.max(c).alias(c) for c in kinds.columns if c != "full_name"])

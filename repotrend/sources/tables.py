@@ -7,10 +7,11 @@ that dies half-way from damaging live data:
   and only then made current by appending one row to the table's ``_versions``
   log.  Readers resolve the newest committed version, so a failed write leaves
   the previous version in place, and a table can be rebuilt from itself.
-* **replaced days**: a table of daily rows (the star history) takes each rewritten
-  day at a new path and names that path in the table's ``_days`` log.  Readers
-  take every day from its newest logged path, so a run that stops between
-  writing and logging leaves all days as they were.
+* **replaced parts**: a table cut into parts (the star history into days, the raw
+  repositories into buckets by a hash of the id) takes each rewritten part at a
+  new path and names that path in the table's ``_parts`` log.  Readers take every
+  part from its newest logged path, so a run that stops between writing and
+  logging leaves all parts as they were, and a small merge rewrites few of them.
 
 An existing table can start either kind by its path, without a copy.
 
@@ -25,12 +26,17 @@ import uuid
 import zlib
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSIONS = "_versions"
-DAYS = "_days"
-NO_DAY = "__HIVE_DEFAULT_PARTITION__"  # how Spark names the partition of null values
+PARTS = "_parts"
+NO_PART = "__HIVE_DEFAULT_PARTITION__"  # how Spark names the partition of null values
+BUCKET = "_bucket"
+#: Buckets of a table unless it is told otherwise; large tables want more.
+BUCKETS = 32
+#: Setting for the folder that published tables last in; without it they lie in the shared scratch folder.
+WAREHOUSE_SETTING = "spark.repotrend.warehouse"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -71,9 +77,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def lasting_root(spark: SparkSession, folder: str, name: str) -> str:
-    """Where the table ``name`` made from the tables in ``folder`` is published, run after run."""
+    """Where the table ``name`` made from the tables in ``folder`` is published, run after run.
+
+    The setting ``spark.repotrend.warehouse`` names the root; scratch space may be cleared.
+    """
     source = folder.rstrip("/")
-    return f"{work_root(spark)}/published/{source.rsplit('/', 1)[-1]}-{zlib.crc32(source.encode()):08x}/{name}"
+    root = spark.conf.get(WAREHOUSE_SETTING, None) or f"{work_root(spark)}/published"
+    return f"{root.rstrip('/')}/{source.rsplit('/', 1)[-1]}-{zlib.crc32(source.encode()):08x}/{name}"
 
 
 def _new_version() -> str:
@@ -89,7 +99,13 @@ def _commit(spark: SparkSession, log: str, version: str, rows: list[tuple], fiel
     entries.coalesce(1).write.mode("append").parquet(log)
 
 
-def _read_log(spark: SparkSession, log: str) -> DataFrame | None:
+def append_log(spark: SparkSession, log: str, rows: list[tuple], fields: str) -> None:
+    """Append ``rows`` (DDL ``fields``) to a log; each batch has a ``version`` and the time it was ``committed_at``."""
+    _commit(spark, log, _new_version(), rows, fields)
+
+
+def read_log(spark: SparkSession, log: str) -> DataFrame | None:
+    """All rows of a log, or None before its first commit."""
     try:
         return spark.read.parquet(log)
     except AnalysisException as exc:
@@ -114,7 +130,7 @@ def write_version(df: DataFrame, root: str) -> str:
 
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Path of the newest committed version of the table at ``root``, or None."""
-    log = _read_log(spark, f"{root.rstrip('/')}/{VERSIONS}")
+    log = read_log(spark, f"{root.rstrip('/')}/{VERSIONS}")
     if log is None:
         return None
     row = log.agg(F.max_by("path", F.struct("committed_at", "version")).alias("p")).first()
@@ -128,55 +144,82 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def register_days(spark: SparkSession, root: str, path: str) -> None:
-    """Start the daily table at ``root`` afresh from the Parquet table at ``path``, where it lies.
+def register_parts(spark: SparkSession, root: str, path: str) -> None:
+    """Start the table of parts at ``root`` afresh from the Parquet table at ``path``, where it lies.
 
-    That table serves every day until the day is replaced.
+    That table serves every part until the part is replaced.
     """
-    _commit(spark, f"{root.rstrip('/')}/{DAYS}", _new_version(), [(None, path)], "day string, path string")
+    _commit(spark, f"{root.rstrip('/')}/{PARTS}", _new_version(), [(None, path)], "part string, path string")
 
 
-def write_days(df: DataFrame, root: str, day: str = "snapshot_date", afresh: bool = False) -> None:
-    """Replace the days (column ``day``) present in ``df`` in the table at ``root``; all other days stay.
+def write_parts(df: DataFrame, root: str, part: str, afresh: bool = False) -> None:
+    """Replace the parts (column ``part``) present in ``df`` in the table at ``root``; all other parts stay.
 
-    ``df`` may read the table itself. Rows of one day are gathered into few
-    files, and a large day is split. ``afresh`` drops all days written before.
-    Rows without a day count as one more day.
+    ``df`` may read the table itself. Rows of one part are gathered into few
+    files, and a large part is split. ``afresh`` drops all parts written before.
+    Rows whose part is null count as one more part.
     """
     spark, root = df.sparkSession, root.rstrip("/")
     version = _new_version()
     path = f"{root}/v={version}"
-    df.hint("rebalance", day).write.mode("error").partitionBy(day).parquet(path)
-    written = spark.read.schema(df.schema).parquet(path).select(day).distinct().collect()
-    names = [r[day].isoformat() if r[day] else NO_DAY for r in written]
-    rows = [(name, f"{path}/{day}={name}") for name in names]
-    _commit(spark, f"{root}/{DAYS}", version, [(None, None)] * afresh + rows, "day string, path string")
+    df.hint("rebalance", part).write.mode("error").partitionBy(part).parquet(path)
+    written = spark.read.schema(df.schema).parquet(path).select(part).distinct().collect()
+    names = [NO_PART if r[part] is None else str(r[part]) for r in written]
+    rows = [(name, f"{path}/{part}={name}") for name in names]
+    _commit(spark, f"{root}/{PARTS}", version, [(None, None)] * afresh + rows, "part string, path string")
 
 
-def read_days(spark: SparkSession, root: str, day: str = "snapshot_date") -> DataFrame | None:
-    """The daily table at ``root``, or None before its first commit.
+def read_parts(spark: SparkSession, root: str, part: str, kind: str, value: Column | None = None) -> DataFrame | None:
+    """The table of parts at ``root``, or None before its first commit.
 
-    The log holds one entry per replaced day, so what reaches the driver is
-    bounded by the calendar.
+    ``kind`` is the type of the column ``part``. ``value`` computes it for a
+    registered table that lacks it. The log holds one entry per replaced part,
+    so what reaches the driver is bounded by the number of days or buckets.
     """
     root = root.rstrip("/")
-    log = _read_log(spark, f"{root}/{DAYS}")
+    log = read_log(spark, f"{root}/{PARTS}")
     if log is None:
         return None
     order = F.struct("committed_at", "version")
-    newest = log.groupBy("day").agg(F.max_by("path", order).alias("path"), F.max(order).alias("at")).collect()
-    start = next((r for r in newest if r["day"] is None), None)
-    days = {r["day"]: r["path"] for r in newest if r["day"] is not None and (start is None or r["at"] >= start["at"])}
-    parts = []
+    newest = log.groupBy("part").agg(F.max_by("path", order).alias("path"), F.max(order).alias("at")).collect()
+    start = next((r for r in newest if r["part"] is None), None)
+    parts = {r["part"]: r["path"] for r in newest if r["part"] is not None and (start is None or r["at"] >= start["at"])}
+    found = []
     if start is not None and start["path"] is not None:
-        replaced = F.col(day).isin([F.lit(d).cast("date") for d in days if d != NO_DAY])
-        parts.append(spark.read.parquet(start["path"]).where(~F.coalesce(replaced, F.lit(NO_DAY in days))))
-    if days:
-        dated = spark.read.option("basePath", root).parquet(*days.values()).drop("v")
-        parts.append(dated.withColumn(day, F.col(day).cast("date")))
-    if not parts:
+        base = spark.read.parquet(start["path"])
+        base = base if value is None else base.withColumn(part, value)
+        replaced = F.col(part).isin([F.lit(name).cast(kind) for name in parts if name != NO_PART])
+        found.append(base.where(~F.coalesce(replaced, F.lit(NO_PART in parts))))
+    if parts:
+        rewritten = spark.read.option("basePath", root).parquet(*parts.values()).drop("v")
+        found.append(rewritten.withColumn(part, F.col(part).cast(kind)))
+    if not found:
         return None
-    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
+    return found[0] if len(found) == 1 else found[0].unionByName(found[1], allowMissingColumns=True)
+
+
+def write_days(df: DataFrame, root: str, day: str = "snapshot_date", afresh: bool = False) -> None:
+    """Replace the days (column ``day``) present in ``df`` in the daily table at ``root``."""
+    write_parts(df, root, day, afresh)
+
+
+def read_days(spark: SparkSession, root: str, day: str = "snapshot_date") -> DataFrame | None:
+    """The daily table at ``root``, or None before its first commit."""
+    return read_parts(spark, root, day, "date")
+
+
+def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    """``df`` with the column ``BUCKET``, from a hash of ``key``. A table's number of buckets must never change."""
+    return df.withColumn(BUCKET, _bucket(key, buckets))
+
+
+def _bucket(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def read_buckets(spark: SparkSession, root: str, key: str = "id", buckets: int = BUCKETS) -> DataFrame | None:
+    """The table at ``root`` that is kept in buckets of ``key``, with the column ``BUCKET``; None before its first commit."""
+    return read_parts(spark, root, BUCKET, "int", _bucket(key, buckets))
 
 
 def publish(

@@ -13,7 +13,7 @@ fail under its epoch number.  Normally the batch's hits are merged into the
 current raw table; when a batch reveals a failure of a load that already
 contributed (looked up in a small per-epoch table of load ids), the raw table
 is rebuilt from the initial table and every kept hit of loads that have not
-failed.  Both paths end in a new raw version.
+failed.  A batch without such news rewrites only the buckets its hits fall into.
 """
 
 from __future__ import annotations
@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from repotrend.functions.schemas import RESPONSES_DDL
-from repotrend.operators.merge import upsert_by_key
+from repotrend.operators.merge import upsert_by_key, upsert_into
 from repotrend.sources.responses import failed_loads, ingestible_records
-from repotrend.sources.tables import current_version, read_current, register_version, write_version
+from repotrend.sources.tables import BUCKET, BUCKETS, read_buckets, register_parts, with_bucket, write_parts
 
 
 @dataclass(frozen=True)
@@ -36,6 +36,7 @@ class IngestState:
 
     raw_root: str
     state_root: str
+    buckets: int = BUCKETS
 
     @property
     def initial(self) -> str:
@@ -56,9 +57,14 @@ class IngestState:
 
 def prepare(spark: SparkSession, state: IngestState, target: DataFrame) -> None:
     """Seed the raw table with ``target`` unless the stream already owns one."""
-    if current_version(spark, state.raw_root) is None:
+    if read_buckets(spark, state.raw_root, buckets=state.buckets) is None:
         target.write.mode("overwrite").parquet(state.initial)
-        register_version(spark, state.raw_root, state.initial)
+        register_parts(spark, state.raw_root, state.initial)
+
+
+def read_table(spark: SparkSession, state: IngestState) -> DataFrame:
+    """The raw table as the batches so far have left it."""
+    return read_buckets(spark, state.raw_root, buckets=state.buckets).drop(BUCKET)
 
 
 class MergeBatch:
@@ -88,10 +94,10 @@ class MergeBatch:
             kept = spark.read.parquet(state.hits)
             surviving = kept.drop("epoch").join(all_failed, "load_id", "left_anti")
             merged = upsert_by_key(spark.read.parquet(state.initial), surviving)
+            write_parts(with_bucket(merged, "id", state.buckets), state.raw_root, BUCKET, afresh=True)
         else:
             fresh = spark.read.parquet(f"{state.hits}/epoch={epoch_id}").join(all_failed, "load_id", "left_anti")
-            merged = upsert_by_key(read_current(spark, state.raw_root), fresh)
-        write_version(merged, state.raw_root)
+            upsert_into(state.raw_root, fresh, state.buckets)
 
 
 def start(
@@ -122,4 +128,4 @@ def run_until_caught_up(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return read_current(spark, state.raw_root)
+    return read_table(spark, state)

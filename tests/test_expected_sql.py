@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from compare import assert_same, duck
 
-from repotrend.operators import history_sql, marts_sql, metrics_sql, reports_sql, search_sql
+from repotrend.operators import history_sql, marts_sql, metrics_sql, reports_sql, search_sql, trends_sql
 from repotrend.plans import jobs
 from repotrend.sources import responses_sql
 
@@ -84,6 +84,12 @@ CASES = {
     "health_report": (jobs.health_report, reports_sql.HEALTH_REPORT_SQL),
     "failed_loads": (jobs.failed_loads, reports_sql.FAILED_LOADS_SQL),
     "weekly_refresh": (jobs.weekly_refresh, reports_sql.WEEKLY_REFRESH_SQL),
+    "star_surges": (jobs.star_surges, trends_sql.STAR_SURGES_SQL),
+    "growth_timeline": (jobs.growth_timeline, trends_sql.GROWTH_TIMELINE_SQL),
+    "search_term_review": (jobs.search_term_review, search_sql.SEARCH_TERM_REVIEW_SQL),
+    "repo_profiles": (jobs.repo_profiles, reports_sql.REPO_PROFILES_SQL),
+    "refresh_terms": (jobs.refresh_terms, reports_sql.REFRESH_TERMS_SQL),
+    "build_models": (jobs.build_models, reports_sql.BUILD_MODELS_SQL),
     "momentum_shift": (jobs.momentum_shift, reports_sql.MOMENTUM_SHIFT_SQL),
 }
 

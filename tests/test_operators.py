@@ -220,7 +220,11 @@ def test_valid_pages_follow_the_paging_client(spark):
     kept = {(r["load_id"], r["search_query"], r["page"]) for r in resp.valid_pages(responses).collect()}
     assert kept == {("L1", "a", 1), ("L1", "a", 2), ("L1", "b", 1), ("L1", "c", 1)}
     assert [r["load_id"] for r in resp.failed_loads(responses).collect()] == ["L2"]
-    assert resp.ingestible_records(responses).count() == 340
+    # the second copy of page 1 adds no other rows, and the merge takes no notice of it
+    assert resp.ingestible_records(responses).distinct().count() == 340
+    empty = resp.ingestible_records(responses).limit(0)
+    once = upsert_by_key(empty, resp.ingestible_records(responses.dropDuplicates()))
+    assert sorted(map(str, upsert_by_key(empty, resp.ingestible_records(responses)).collect())) == sorted(map(str, once.collect()))
 
 
 def resp_schema():

@@ -44,3 +44,19 @@ def test_backfill_reduces_before_the_join(spark, small):
     plan = jobs.backfill_star_history(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     join_at = plan.find("Join LeftSemi")
     assert join_at >= 0 and plan.find("Aggregate", join_at) > join_at
+
+
+@pytest.mark.parametrize("name", ["match_terms", "harvest", "search_term_review"])
+def test_terms_are_matched_by_equality(spark, small, name):
+    plan = _plan(getattr(jobs, name)(spark, small))
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_surges_need_no_join_of_the_history(spark, small):
+    plan = jobs.star_surges(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1  # with the tracked repositories
+
+
+def test_trending_table_is_joined_once(spark, small):
+    plan = jobs.trending_plan(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "star_snapshots" not in plan and "Aggregate" not in plan.split("LogicalRDD")[0].replace("Aggregate [_part", "")

@@ -60,12 +60,12 @@ def test_same_day_rerun_changes_nothing(spark, data_dir):
     responses = read_table(spark, folder, "api_responses")
 
     first = refresh.refresh(spark, responses, warehouse, clock.as_of, clock.now).collect()
-    raw_once = sorted(map(str, read_current(spark, warehouse.raw).collect()))
+    raw_once = sorted(map(str, refresh.read_repositories(spark, warehouse).collect()))
     history_once = sorted(map(str, refresh.read_history(spark, warehouse).collect()))
     trending_once = sorted(map(str, read_current(spark, warehouse.mart("trending_repos")).collect()))
 
     second = refresh.refresh(spark, responses, warehouse, clock.as_of, clock.now).collect()
     assert first == second
-    assert sorted(map(str, read_current(spark, warehouse.raw).collect())) == raw_once
+    assert sorted(map(str, refresh.read_repositories(spark, warehouse).collect())) == raw_once
     assert sorted(map(str, refresh.read_history(spark, warehouse).collect())) == history_once
     assert sorted(map(str, read_current(spark, warehouse.mart("trending_repos")).collect())) == trending_once

@@ -13,7 +13,6 @@ from repotrend.functions.schemas import RESPONSES_DDL
 from repotrend.operators import history as hist
 from repotrend.sources.responses import ingestible_records
 from repotrend.operators.merge import upsert_by_key
-from repotrend.sources.tables import read_current
 from repotrend.streaming import ingest, snapshots
 
 OBS_DDL = snapshots.OBSERVATIONS_DDL
@@ -68,10 +67,10 @@ def test_ingest_batches_withdraw_a_load_that_fails_later(spark):
     failing = spark.createDataFrame([_page("L1", "nlp", [], status=500),
                                      _page("L2", "ai", [_item(3, 1)], at=t(2026, 3, 6, 3))], RESPONSES_DDL)
     merge(good, 0)
-    assert {r["id"]: r["stargazers_count"] for r in read_current(spark, state.raw_root).collect()} == {1: 9, 2: 7}
+    assert {r["id"]: r["stargazers_count"] for r in ingest.read_table(spark, state).collect()} == {1: 9, 2: 7}
     merge(failing, 1)
     merge(failing, 1)  # repeated batch
-    got = {r["id"]: (r["stargazers_count"], r["search_query"]) for r in read_current(spark, state.raw_root).collect()}
+    got = {r["id"]: (r["stargazers_count"], r["search_query"]) for r in ingest.read_table(spark, state).collect()}
     assert got == {1: (5, "llm"), 3: (1, "ai")}
     batch = upsert_by_key(target, ingestible_records(good.unionByName(failing)))
-    assert _sorted(read_current(spark, state.raw_root)) == _sorted(batch)
+    assert _sorted(ingest.read_table(spark, state)) == _sorted(batch)

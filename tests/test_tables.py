@@ -29,7 +29,7 @@ def test_days_are_replaced_one_by_one(spark, tmp_path):
     root, base = str(tmp_path / "daily"), str(tmp_path / "base")
     spark.createDataFrame([(_day(1), 1), (_day(2), 2), (None, 9)], DAILY).write.parquet(base)
     assert tables.read_days(spark, root) is None
-    tables.register_days(spark, root, base)
+    tables.register_parts(spark, root, base)
     assert _rows(tables.read_days(spark, root)) == [(_day(1), 1), (_day(2), 2), (None, 9)]
     tables.write_days(spark.createDataFrame([(_day(2), 20), (_day(3), 3), (None, 90)], DAILY), root)
     assert _rows(tables.read_days(spark, root)) == [(_day(1), 1), (_day(3), 3), (_day(2), 20), (None, 90)]
