@@ -32,7 +32,7 @@ def test_surge_baseline_is_the_nearest_day_a_week_before_the_previous_snapshot(s
     assert trends.star_surges(_history(spark, {**counts, D(2026, 3, 12): 130})).count() == 0
     falling = trends.star_surges(_history(spark, {**counts, D(2026, 3, 4): 200, D(2026, 3, 12): 111})).collect()
     assert [(r["week_gain"], r["excess"]) for r in falling] == [(-90, 1)]
-    assert trends.star_surges(_history(spark, {D(2026, 3, 1): 1, D(2026, 3, 9): 5, D(2026, 3, 10): 50})).count() == 0
+    assert trends.star_surges(_history(spark, {D(2026, 3, 1): 1, D(2026, 3, 12): 5, D(2026, 3, 13): 50})).count() == 0
 
 
 def test_weeks_without_news_repeat_the_totals(spark):
