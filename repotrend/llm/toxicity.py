@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from repotrend.llm.arrow_text import filter_texts, map_texts, slices, strings
 from repotrend.llm.examples import labelled_examples
 from repotrend.llm.quality import calibrated
+from repotrend.llm.scratch import written
 
 #: Lengths of the word beginnings that are terms of their own, so that inflected and compound words are known.
 STEMS = (3, 4, 5, 6, 7)
@@ -142,51 +143,41 @@ class ToxicityModel:
         return self._judged[key]
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 2000, min_difference: float = 5.0) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 2000, min_difference: float = 3.0) -> ToxicityModel:
     """Learn from at most ``per_label`` documents of each ``toxic`` (0 or 1) in ``labels``.
 
     A term is used if at least three examples have it and its share among toxic
     examples differs from that among others by ``min_difference`` standard
-    errors. The same holds within each ``lang``, where three toxic examples must
-    have it, so that the insults of a language with few examples count too.
+    errors. Only the texts and their labels are looked at.
     """
     known = labels.select("doc_id", F.col("toxic").alias("label"))
-    examples = labelled_examples(docs, known, per_label, keep=("lang",))
+    examples = written(labelled_examples(docs, known, per_label), "toxicity-examples")
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            rows = zip(*(batch.column(name).to_pylist() for name in ("doc_id", "label", "lang", "text")), strict=True)
-            for doc, label, lang, text in rows:
+            for doc, label, text in zip(*(batch.column(name).to_pylist() for name in ("doc_id", "label", "text")), strict=True):
                 counts = Counter(term for word in _words(text.lower()) for term in terms_of(word))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([doc] * len(counts), pa.int64()), pa.array([label] * len(counts), pa.int32()),
-                     pa.array([lang] * len(counts), pa.string()), pa.array(list(counts), pa.string()),
-                     pa.array(list(counts.values()), pa.int32())],
-                    ["doc_id", "label", "lang", "term", "number"],
+                     pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int32())],
+                    ["doc_id", "label", "term", "number"],
                 )
 
-    found = examples.select("doc_id", F.col("label").cast("int").alias("label"), "lang", "text").mapInArrow(
-        split, "doc_id long, label int, lang string, term string, number int"
-    ).persist()
     sizes = {r["label"]: r["docs"] for r in examples.groupBy("label").agg(F.count("*").alias("docs")).collect()}
     whole = {r["label"]: r["docs"] for r in known.where("label is not null").groupBy("label").agg(F.count("*").alias("docs")).collect()}
     toxic, other = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not other:
-        found.unpersist()
         return ToxicityModel({}, [], {})
-    size = F.col("toxic") + F.col("other")
-    pooled = F.col("docs") / size
-    error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("toxic") + 1 / F.col("other")))
-    apart = F.abs(F.col("bad") / F.col("toxic") - (F.col("docs") - F.col("bad")) / F.col("other")) / error
-    clear = (F.col("docs") >= 3) & (F.col("docs") < size) & (F.col("toxic") > 0) & (F.col("other") > 0)
-    spoken = examples.groupBy("lang").agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("other"))
-    counts = found.groupBy("lang", "term").agg(F.count("*").alias("docs"), F.sum("label").alias("bad"))
-    within = counts.join(F.broadcast(spoken), "lang").where(clear & (F.col("bad") >= 3)).where(apart >= min_difference)
-    overall = counts.groupBy("term").agg(F.sum("docs").alias("docs"), F.sum("bad").alias("bad"))
-    overall = overall.withColumns({"toxic": F.lit(toxic), "other": F.lit(other)})
+    found = written(examples.select("doc_id", F.col("label").cast("int").alias("label"), "text").mapInArrow(
+        split, "doc_id long, label int, term string, number int"
+    ), "toxicity-terms")
+    pooled = F.col("docs") / (toxic + other)
+    error = F.sqrt(pooled * (1 - pooled) * (1 / toxic + 1 / other))
+    apart = F.abs(F.col("bad") / toxic - (F.col("docs") - F.col("bad")) / other) / error
+    counts = found.groupBy("term").agg(F.count("*").alias("docs"), F.sum("label").alias("bad"))
     chosen = (
-        overall.join(within.select("term", F.lit(True).alias("within")).distinct(), "term", "left")
-        .where(F.col("within") | F.when(clear, apart >= min_difference)).select("term", "docs").orderBy("term").collect()
+        counts.where(F.col("docs").between(3, toxic + other - 1)).where(apart >= min_difference)
+        .select("term", "docs").orderBy("term").collect()
     )
     weights = {r["term"]: log((1 + toxic + other) / (1 + r["docs"])) + 1 for r in chosen}
     vocabulary = docs.sparkSession.createDataFrame([(term,) for term in weights], "term string")
@@ -194,7 +185,6 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 2000, min_
         F.map_from_entries(F.collect_list(F.struct("term", "number"))).alias("counts")
     )
     rows = examples.select("doc_id", "label").join(used, "doc_id", "left").orderBy("doc_id").collect()
-    found.unpersist()
     share = {label: whole[label] / size for label, size in sizes.items()}
     return ToxicityModel(weights, [(r["doc_id"], r["label"], r["counts"] or {}) for r in rows], share)
 

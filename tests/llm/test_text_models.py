@@ -146,6 +146,14 @@ def test_insults_of_a_language_with_few_toxic_examples(spark):
         assert (model.score(row(0, lang, toxic)[1])[0] >= toxicity.TOXIC_FROM) == toxic
 
 
+def test_scores_depend_on_texts_and_labels_only(spark):
+    rng = random.Random(10)
+    rows = [(k, made_up_text("aa", rng) + " grumblo" * (k % 3 == 0), ["aa", "bb", None][k % 2], "x") for k in range(150)]
+    labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(150)], "doc_id long, toxic int")
+    models = [toxicity.fit_toxicity(spark.createDataFrame(docs, DOCUMENTS), labels) for docs in (rows, [(k, text, "cc", "y") for k, text, *_ in rows])]
+    assert all(models[0].score(text) == models[1].score(text) for _, text, *_ in rows)
+
+
 def test_examples_of_a_common_label_are_ranked_in_slices(spark):
     docs = spark.range(9000).selectExpr("id as doc_id", "'t' as text")
     labels = docs.selectExpr("doc_id", "int(doc_id % 90 = 0) as label")
