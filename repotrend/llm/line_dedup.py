@@ -111,7 +111,8 @@ def without_repeated_lines(docs: DataFrame, index: LineIndex | None = None) -> D
     ``index`` holds other documents too if it is given, else ``docs`` alone.
     """
     candidates = written(_candidates(index or add_documents(docs)), "line-candidates")
-    lost = candidates.join(_shared(candidates), ["high", "low"]).where("doc_id > first_id")
+    # Written first, so that the join is free to split a line that very many documents hold.
+    lost = candidates.join(written(_shared(candidates), "lines-shared"), ["high", "low"]).where("doc_id > first_id")
     keys = lost.select("doc_id", F.struct("high", "low").alias("key")).groupBy("doc_id").agg(F.collect_set("key").alias("lost"))
     rows = docs.select("doc_id", "text").join(keys, "doc_id", "left")
     return rows.mapInArrow(_cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text string, n_lines long, n_dropped long")
@@ -123,7 +124,7 @@ def dedup_digests(docs: DataFrame) -> DataFrame:
 
 
 def _candidates(index: LineIndex) -> DataFrame:
-    return index.references.join(index.repeats.distinct(), ["high", "low"], "left_semi")
+    return index.references.join(index.repeats, ["high", "low"], "left_semi")
 
 
 def _shared(references: DataFrame) -> DataFrame:
