@@ -3,7 +3,7 @@
 Each constant states, as one independent query over the landed tables
 (registered as views under their table names), what the matching operator
 returns.  The tests run both and compare.  The run date is the date of the
-newest raw extraction, as the jobs pick it.
+newest raw extraction, which is the jobs' run date in tables landed up to that day.
 """
 
 # The run clock: the date of the newest raw extraction.
