@@ -127,6 +127,33 @@ def harvest(
     return eligible.join(winner, "id", "inner").withColumn("search_query", F.col("_term")).select(*catalog.columns)
 
 
+def qualified_search(catalog: DataFrame, terms: DataFrame, most: int = 1000, **qualifiers) -> DataFrame:
+    """The answer to every term in each sort field and direction of the search, at most ``most`` repositories each.
+
+    ``qualifiers`` are those of :func:`search_filter`. Null sort values come
+    last and ties go by id, in both directions. Every pair of term and
+    repository gives one narrow row per order; answers are cut before the shuffle.
+    """
+    fields = ("stargazers_count", "forks_count", "updated_at")
+    pairs = match_terms(search_filter(catalog, **qualifiers), terms, extra=fields)
+    since = F.col("updated_at").cast("timestamp_ntz") - F.lit("1970-01-01").cast("timestamp_ntz")
+    keys = {"stars": (F.col("stargazers_count"), None), "forks": (F.col("forks_count"), None), "updated": (None, since)}
+    no_time = F.lit(None).cast("interval day to second")
+    orders = [
+        F.struct(
+            F.lit(by).alias("sort_by"), F.lit(order).alias("sort_order"),
+            (F.lit(None) if count is None else sign * count).cast("long").alias("count"),
+            (no_time if time is None else sign * time).alias("time"),
+        )
+        for by, (count, time) in keys.items() for order, sign in (("desc", -1), ("asc", 1))
+    ]
+    answer = Window.partitionBy("term", "sort_by", "sort_order").orderBy(F.asc_nulls_last("count"), F.asc_nulls_last("time"), "id")
+    found = pairs.select("term", "id", F.explode(F.array(*orders)).alias("order")).select("term", "id", "order.*")
+    return found.withColumn("position", F.row_number().over(answer)).where(F.col("position") <= most).select(
+        "term", "sort_by", "sort_order", F.col("position").cast("long").alias("position"), "id"
+    )
+
+
 def search_term_review(terms: DataFrame, hits: DataFrame, catalog: DataFrame) -> DataFrame:
     """What each configured term contributes: repositories found, found by it alone, and new to the catalog.
 

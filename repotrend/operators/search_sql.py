@@ -40,6 +40,17 @@ WHERE stargazers_count > 100
   AND CAST(pushed_at AS DATE) > DATE '2026-06-01'
 """
 
+QUALIFIED_SEARCH_SQL = f"""
+WITH c AS (SELECT m.term, r.* FROM ({SEARCH_FILTER_SQL}) r JOIN ({MATCH_TERMS_SQL}) m ON m.id = r.id),
+ranked AS (
+  {" UNION ALL ".join(
+    f"SELECT term, '{by}' AS sort_by, '{order}' AS sort_order, id, "
+    f"row_number() OVER (PARTITION BY term ORDER BY {column} {order} NULLS LAST, id) AS position FROM c"
+    for by, column in (("stars", "stargazers_count"), ("forks", "forks_count"), ("updated", "updated_at")) for order in ("desc", "asc")
+  )})
+SELECT * FROM ranked WHERE position <= 1000
+"""
+
 CHECK_UNIQUE_SQL = """
 SELECT repo_id, snapshot_date, count(*) AS row_count FROM star_snapshots
 WHERE repo_id IS NOT NULL AND snapshot_date IS NOT NULL

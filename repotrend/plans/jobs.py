@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotrend.operators import history as hist
-from repotrend.operators import marts, metrics, quality, ranking, reports, search, trends
+from repotrend.operators import marts, metrics, quality, ranking, reports, search, timelines, trends
 from repotrend.operators.merge import upsert_into
 from repotrend.plans import models
 from repotrend.plans import refresh as runs
@@ -229,6 +229,24 @@ def growth_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return trends.growth_timeline(_snapshots(spark, folder), _metrics(spark, folder, clock), clock.as_of)
 
 
+def name_history(spark: SparkSession, folder: str) -> DataFrame:
+    return timelines.name_history(read_table(spark, folder, "star_observations"))
+
+
+def star_milestones(spark: SparkSession, folder: str) -> DataFrame:
+    return timelines.star_milestones(_snapshots(spark, folder), _raw(spark, folder))
+
+
+def replay_trending(spark: SparkSession, folder: str) -> DataFrame:
+    return timelines.replay_trending(_snapshots(spark, folder), _raw(spark, folder))
+
+
+def reconcile_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the deployed history differs from the one rebuilt from the observation log."""
+    rebuilt = backfill_history_carry_forward(spark, folder)
+    return timelines.reconcile_history(_snapshots(spark, folder), rebuilt, _raw(spark, folder), run_clock(spark, folder).as_of)
+
+
 def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the staged view, the growth metrics table and an incremental history; read back the table."""
     clock = run_clock(spark, folder)
@@ -487,6 +505,13 @@ def harvest(spark: SparkSession, folder: str) -> DataFrame:
     return search.harvest(_raw(spark, folder), read_table(spark, folder, "search_terms"))
 
 
+def qualified_search(spark: SparkSession, folder: str) -> DataFrame:
+    return search.qualified_search(
+        _raw(spark, folder), read_table(spark, folder, "search_terms"), min_stars=SEARCH_MIN_STARS,
+        language=SEARCH_LANGUAGE, created_after=SEARCH_CREATED_AFTER, pushed_after=SEARCH_PUSHED_AFTER,
+    )
+
+
 def search_term_review(spark: SparkSession, folder: str) -> DataFrame:
     terms, hits = (read_table(spark, folder, name) for name in ("search_terms", "repo_hits"))
     return search.search_term_review(terms, hits, _raw(spark, folder))

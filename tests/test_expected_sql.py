@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from compare import assert_same, duck
 
-from repotrend.operators import history_sql, marts_sql, metrics_sql, reports_sql, search_sql, trends_sql
+from repotrend.operators import history_sql, marts_sql, metrics_sql, reports_sql, search_sql, timelines_sql, trends_sql
 from repotrend.plans import jobs
 from repotrend.sources import responses_sql
 
@@ -90,6 +90,11 @@ CASES = {
     "repo_profiles": (jobs.repo_profiles, reports_sql.REPO_PROFILES_SQL),
     "refresh_terms": (jobs.refresh_terms, reports_sql.REFRESH_TERMS_SQL),
     "build_models": (jobs.build_models, reports_sql.BUILD_MODELS_SQL),
+    "name_history": (jobs.name_history, timelines_sql.NAME_HISTORY_SQL),
+    "star_milestones": (jobs.star_milestones, timelines_sql.STAR_MILESTONES_SQL),
+    "replay_trending": (jobs.replay_trending, timelines_sql.REPLAY_TRENDING_SQL),
+    "reconcile_history": (jobs.reconcile_history, timelines_sql.RECONCILE_HISTORY_SQL),
+    "qualified_search": (jobs.qualified_search, search_sql.QUALIFIED_SEARCH_SQL),
     "momentum_shift": (jobs.momentum_shift, reports_sql.MOMENTUM_SHIFT_SQL),
 }
 
