@@ -8,9 +8,10 @@ text to its parent when it closes, so no page is ever walked recursively.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable
 from html import unescape
-from itertools import zip_longest
+from itertools import accumulate, zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,10 +19,11 @@ from pyspark.sql import DataFrame
 from repotrend.llm.arrow_text import map_texts, strings
 
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)""", re.DOTALL
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*(?:"[^"]*"|'[^']*')?)*+)(?:>|\Z)""", re.DOTALL
 )
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
-UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
+UNSEEN_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+VISIBILITY = re.compile(r"visibility\s*:\s*(hidden|collapse|visible)", re.IGNORECASE)
 WHITE = re.compile(r"[ \t\n\r\f]+")
 
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -46,20 +48,32 @@ IMPLIED_ENDS = {
     "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
 } | {part: ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}) for part in ("thead", "tbody", "tfoot")}
 P_BARRIERS = frozenset("table td th li button caption object".split())
-CELL_WIDTH = 40
-INDENTED_LISTS = 10
+#: Columns and rows that one cell may span.
+MOST_ACROSS, MOST_DOWN = 1000, 65534
+#: Spaces that columns and indents may take for each character of a page, so that no page outgrows memory.
+PADDING = 16
 
 
-class _Laid(str):
-    """Text whose lines stay as they are."""
+class _Padding:
+    """The spaces that a page may still spend on columns and indents."""
+
+    def __init__(self, left: int):
+        self.left = left
+
+    def spend(self, spaces: int) -> bool:
+        enough = spaces <= self.left
+        self.left -= spaces * enough
+        return enough
 
 
-class _Preformatted(_Laid):
-    """The text of a ``pre``."""
+class _Laid(str):
+    """Text whose lines stay as they are."""
 
 
 class _Cell(_Laid):
-    """The text of a table cell."""
+    """The text of a table cell, and how many columns and rows it spans."""
+
+    across = down = 1
 
 
 class _Row(list):
@@ -67,17 +81,17 @@ class _Row(list):
 
 
 class _Element:
-    __slots__ = ("tag", "parts", "seen", "number", "lists", "pre")
+    __slots__ = ("tag", "parts", "seen", "shown", "pre", "number", "given")
 
-    def __init__(self, tag: str, parts: list, seen: bool, lists: int, pre: bool):
-        self.tag, self.parts, self.seen, self.lists, self.pre = tag, parts, seen, lists, pre
-        self.number = 0
+    def __init__(self, tag: str, parts: list, seen: bool, shown: bool, pre: bool):
+        self.tag, self.parts, self.seen, self.shown, self.pre = tag, parts, seen, shown, pre
+        self.number, self.given = 0, {}
 
-    def laid(self) -> str:
-        return (_preformatted if self.pre else _lines)(self.parts)
+    def laid(self, padding: _Padding) -> str:
+        return (_preformatted if self.pre else _lines)(self.parts, padding)
 
 
-def _lines(parts: list) -> str:
+def _lines(parts: list, padding: _Padding) -> str:
     """Lay out text pieces between breaks; a number asks for at least that many line ends, "" is a ``br``."""
     out: list[str] = []
     run: list[str] = []
@@ -97,7 +111,7 @@ def _lines(parts: list) -> str:
         out.append(text)
         ends = 0
 
-    for part in _with_columns(parts):
+    for part in _with_columns(parts, padding):
         if isinstance(part, int):
             close()
             ends = max(ends, part)
@@ -114,11 +128,11 @@ def _lines(parts: list) -> str:
     return "".join(out)
 
 
-def _preformatted(parts: list) -> str:
+def _preformatted(parts: list, padding: _Padding) -> str:
     """All text as it stands; blocks begin and end a line, and "" is a ``br``."""
     out: list[str] = []
     ends = had = 0
-    for part in _with_columns(parts):
+    for part in _with_columns(parts, padding):
         if isinstance(part, int):
             ends = max(ends, part)
             continue
@@ -133,34 +147,89 @@ def _preformatted(parts: list) -> str:
     return "".join(out)
 
 
-def _with_columns(parts: list) -> list:
-    """``parts`` with every row as laid text, its cells in columns that all rows share."""
+def _places(rows: list[_Row]) -> list[list[int]]:
+    """The column in which each cell of each row begins; cells of earlier rows may reach down and take columns."""
+    taken: dict[int, tuple[int, int]] = {}  # column to the next one behind the cell, and the row where the cell ends
+    skips: dict[int, tuple[int, int]] = {}  # the same over several cells
+    places = []
+    for at, row in enumerate(rows):
+        column, found = 0, []
+        for cell in row:
+            first, until = column, len(rows)
+            while (hit := skips.get(column, (0, 0)))[1] > at or (hit := taken.get(column, (0, 0)))[1] > at:
+                column, until = hit[0], min(until, hit[1])
+            if column > first:
+                skips[first] = column, until
+            found.append(column)
+            if cell.down > 1:
+                taken[column] = column + cell.across, at + cell.down
+            column += cell.across
+        places.append(found)
+    return places
+
+
+def _with_columns(parts: list, padding: _Padding) -> list:
+    """``parts`` with every row as laid text, its cells in columns that all rows share.
+
+    A column is as wide as its widest cell. Only if a page's padding runs out
+    do the widest cells reach into the next column.
+    """
     rows = [part for part in parts if isinstance(part, _Row)]
-    widths = [0] * max(map(len, rows), default=0)
-    for row in rows:
-        for column, cell in enumerate(row):
-            for line in cell.split("\n"):
-                if len(line) <= CELL_WIDTH:
-                    widths[column] = max(widths[column], len(line))
-
-    def laid(row: _Row) -> _Laid:
-        lines = zip_longest(*(cell.split("\n") for cell in row), fillvalue="")
-        return _Laid("\n".join("  ".join(cell.ljust(width) for cell, width in zip(line, widths)).rstrip() for line in lines))
-
-    return [laid(part) if isinstance(part, _Row) else part for part in parts] if rows else parts
-
-
-def _table(parts: list) -> str:
+    if not rows:
+        return parts
+    places = _places(rows)
+    columns = sorted({column for row in places for column in row})
+    cells = [[cell.split("\n") for cell in row] for row in rows]
+    spans, begins = [], []
+    for row, lines, found in zip(rows, cells, places, strict=True):
+        begins.append([bisect_left(columns, column) for column in found])
+        for cell, text, first, column in zip(row, lines, begins[-1], found, strict=True):
+            end = bisect_left(columns, column + cell.across)
+            if end < len(columns):
+                spans.append((end - first, first, end, max(map(len, text))))
+    widths = [0] * len(columns)
+    for number, first, end, width in sorted(spans):
+        widths[end - 1] += max(width - sum(widths[first:end]) - 2 * (number - 1), 0)
+    limit = max(widths, default=0)
+    ends = [(max(map(len, lines)), found[-1]) for lines, found in zip(cells, begins, strict=True) if lines]
+    while True:
+        offsets = [0, *accumulate(min(width, limit) + 2 for width in widths[:-1])]
+        if padding.spend(sum(height * offsets[last] for height, last in ends)):
+            break
+        if not limit:
+            offsets = [0] * len(columns)
+            break
+        limit //= 2
+
+    def laid(lines: list[list[str]], found: list[int]) -> _Laid:
+        out = []
+        for line in zip_longest(*lines, fillvalue=""):
+            pieces, length = [], 0
+            for text, column in zip(line, found, strict=True):
+                if text:
+                    gap = max(offsets[column] - length, 2 if length else 0)
+                    pieces += " " * gap, text
+                    length += gap + len(text)
+            out.append("".join(pieces).rstrip())
+        return _Laid("\n".join(out))
+
+    made = map(laid, cells, begins)
+    return [next(made) if isinstance(part, _Row) else part for part in parts]
+
+
+def _table(parts: list, padding: _Padding) -> str:
     """Rows one below the other; text outside rows comes first."""
     rows = [part for part in parts if isinstance(part, _Row)]
-    return "\n".join(filter(None, [_lines([part for part in parts if not isinstance(part, _Row)]), _lines(rows)]))
+    others = [part for part in parts if not isinstance(part, _Row)]
+    return "\n".join(filter(None, [_lines(others, padding), _lines(rows, padding)]))
 
 
 class _Page:
     """The open elements of a page while its tags are read."""
 
-    def __init__(self) -> None:
-        self.open = [_Element("", [], True, 0, False)]
+    def __init__(self, size: int) -> None:
+        self.open = [_Element("", [], True, True, False)]
+        self.padding = _Padding(PADDING * size)
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS and tag != "option":
@@ -179,11 +248,12 @@ class _Page:
         if tag in BLOCKS:
             top.parts.append(self._gap(tag, top))
         own = tag in ("li", "td", "th", "tr", "table", "pre")
-        lists = top.lists + (tag in ("ul", "ol"))
-        seen = top.seen and not _hidden(tag, attributes)
-        self.open.append(_Element(tag, [] if own else top.parts, seen, lists, top.pre or tag == "pre"))
-        if not self.open[-1].seen:
-            self.open[-1].parts = []
+        seen, shown = _sight(tag, attributes, top.shown)
+        element = _Element(tag, [] if own or not seen else top.parts, top.seen and seen, shown, top.pre or tag == "pre")
+        if attributes and tag in ("ol", "li", "td", "th"):
+            element.given = _numbers(attributes)
+            element.number = element.given.get("start", 1) - 1
+        self.open.append(element)
 
     def end(self, tag: str) -> None:
         if tag == "p" and not any(element.tag == "p" for element in self.open):
@@ -194,7 +264,7 @@ class _Page:
         if self.open[-1].tag == "head" and WHITE.sub("", text):
             self._close()
         top = self.open[-1]
-        if not top.seen:
+        if not top.seen or not top.shown:
             return
         if top.pre:
             text = text.replace("\r\n", "\n").replace("\r", "\n")
@@ -207,7 +277,7 @@ class _Page:
     def finish(self) -> str:
         while len(self.open) > 1:
             self._close()
-        return _lines(self.open[0].parts)
+        return _lines(self.open[0].parts, self.padding)
 
     def _close_until(self, tags: set[str], barriers: frozenset | set) -> None:
         """Close the nearest open element of ``tags`` and all inside it, unless a barrier is nearer."""
@@ -227,24 +297,27 @@ class _Page:
         if not element.seen:
             return
         if tag == "li":
-            parent.number += 1
+            parent.number = element.given.get("value", parent.number + 1)
             mark = f"{parent.number}. " if parent.tag == "ol" else "- "
-            text = element.laid().removesuffix("\n")
-            indent = " " * len(mark) if element.lists <= INDENTED_LISTS else ""
-            parent.parts.append(_Laid(mark + text.replace("\n", "\n" + indent)))
+            text = element.laid(self.padding).removesuffix("\n")
+            if element.shown:
+                indented = self.padding.spend(text.count("\n") * len(mark))
+                text = mark + text.replace("\n", "\n" + " " * len(mark) * indented)
+            parent.parts.append(_Laid(text))
         elif tag in ("td", "th"):
-            text = element.laid()
-            kept = element.pre or any(isinstance(part, _Preformatted) for part in element.parts)
-            parent.parts.append(_Cell(text.removesuffix("\n") if kept else " ".join(text.split())))
+            cell = _Cell(element.laid(self.padding).removesuffix("\n"))
+            cell.across = min(max(element.given.get("colspan", 1), 1), MOST_ACROSS)
+            cell.down = min(max(element.given.get("rowspan", 1), 0) or MOST_DOWN, MOST_DOWN)
+            parent.parts.append(cell)
         elif tag == "tr":
             outside = [part for part in element.parts if not isinstance(part, _Cell)]
             if any(isinstance(part, _Row) or isinstance(part, str) and part.strip() for part in outside):
                 parent.parts += [*outside, 1]
             parent.parts.append(_Row(part for part in element.parts if isinstance(part, _Cell)))
         elif tag == "table":
-            parent.parts.append(_Laid(_table(element.parts)))
+            parent.parts.append(_Laid(_table(element.parts, self.padding)))
         elif tag == "pre":
-            parent.parts.append(_Preformatted(element.laid()))
+            parent.parts.append(_Laid(element.laid(self.padding)))
         if tag in BLOCKS:
             parent.parts.append(self._gap(tag, parent))
 
@@ -253,20 +326,32 @@ class _Page:
         return 2 if tag in SPACED and parent.tag not in ("li", "dd") else 1
 
 
-def _hidden(tag: str, attributes: str) -> bool:
+def _sight(tag: str, attributes: str, shown: bool) -> tuple[bool, bool]:
+    """Whether an element is laid out at all, and whether its text shows; parts of an invisible element may show again."""
     if tag in UNSEEN:
-        return True
-    if not attributes or "hidden" not in attributes.lower() and "none" not in attributes.lower() and "collapse" not in attributes.lower():
-        return False
+        return False, shown
+    if not attributes or not re.search("hidden|none|visibility", attributes, re.IGNORECASE):
+        return True, shown
     for name, value in ATTRIBUTE.findall(attributes):
         if name.lower() == "hidden" or name.lower() == "style" and UNSEEN_STYLE.search(value):
-            return True
-    return False
+            return False, shown
+        if name.lower() == "style" and (given := VISIBILITY.search(value)):
+            shown = given[1].lower() == "visible"
+    return True, shown
+
+
+def _numbers(attributes: str) -> dict[str, int]:
+    """The attributes whose values are whole numbers; the first one of a name counts."""
+    found: dict[str, int] = {}
+    for name, value in ATTRIBUTE.findall(attributes):
+        if number := re.match(r"[\"'\s]*([+-]?[0-9]{1,9})(?![0-9])", value):
+            found.setdefault(name.lower(), int(number[1]))
+    return found
 
 
 def visible_text(html: str) -> str:
     """The text that a reader of the page sees."""
-    page, at = _Page(), 0
+    page, at = _Page(len(html)), 0
     while token := TOKEN.search(html, at):
         if token.start() > at:
             page.text(html[at : token.start()])

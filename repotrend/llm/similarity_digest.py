@@ -25,7 +25,8 @@ NEIGHBOURHOOD = 64
 MIN_POPULARITY = 16
 FILTER_BITS = 2048
 BITS_PER_FEATURE = 5
-#: Texts of fewer bytes have too few unusual runs; all their runs of ``SHORT_RUN`` bytes are features too.
+#: Short texts have few unusual runs. Runs of ``SHORT_RUN`` bytes are features too: all of them in texts up to this
+#: size, and a share that falls with the square of the size in longer ones.
 SHORT_TEXT = 256
 SHORT_RUN = 8
 FEATURES_PER_FILTER = 160
@@ -82,22 +83,30 @@ def _repetitive(starts: np.ndarray, offsets: np.ndarray, hashed: SpanHash) -> np
     return np.concatenate(found)
 
 
+def _short_runs(offsets: np.ndarray, hashed: SpanHash) -> np.ndarray:
+    """Starts of the short runs whose hash is below a bound that falls as texts grow, so a longer text loses few of them."""
+    sizes = np.diff(offsets)
+    starts = np.arange(offsets[-1])
+    inside = starts + SHORT_RUN <= np.repeat(offsets[1:], sizes)
+    bounds = np.minimum((SHORT_TEXT / np.maximum(sizes, 1)) ** 2, 1) * (1 << 24)
+    starts = starts[inside]
+    mixed = hashed(starts, starts + SHORT_RUN) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)
+    return starts[mixed < np.repeat(bounds, sizes)[inside]]
+
+
 def fingerprints(texts: pa.Array) -> list[bytes]:
     """The chained filters of every text. A text without features of its own is one feature; an empty one has no filter."""
     data, offsets = view(texts)
-    sizes = np.diff(offsets)
-    starts = _features(data, offsets)
-    ends = np.repeat(np.where(sizes < SHORT_TEXT, offsets[1:], 0), sizes)
-    short = np.flatnonzero(np.arange(len(data)) + SHORT_RUN <= ends)
     hashed = SpanHash(data)
-    flat = _repetitive(starts, offsets, hashed)
-    runs = np.repeat([RUN, SHORT_RUN], [len(starts), len(flat)])
-    starts = np.concatenate((starts, flat))
+    starts = _features(data, offsets)
+    short = np.concatenate((_repetitive(starts, offsets, hashed), _short_runs(offsets, hashed)))
+    runs = np.repeat([RUN, SHORT_RUN], [len(starts), len(short)])
+    starts = np.concatenate((starts, short))
     order = np.argsort(starts, kind="stable")
     starts, runs = starts[order], runs[order]
-    of = np.searchsorted(offsets, np.concatenate((starts, short)), "right") - 1
-    bare = np.setdiff1d(np.flatnonzero(sizes), of)
-    keys = np.concatenate((hashed(starts, starts + runs), hashed(short, short + SHORT_RUN), hashed(offsets[bare], offsets[bare + 1])))
+    of = np.searchsorted(offsets, starts, "right") - 1
+    bare = np.setdiff1d(np.flatnonzero(np.diff(offsets)), of)
+    keys = np.concatenate((hashed(starts, starts + runs), hashed(offsets[bare], offsets[bare + 1])))
     of = np.concatenate((of, bare))
     order = np.argsort(of, kind="stable")
     keys, of = keys[order], of[order]

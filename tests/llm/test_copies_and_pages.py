@@ -70,6 +70,21 @@ def test_digests_show_partial_likeness():
     assert likeness(same, edited) > 0.6 > 0.2 > likeness(same, unlike)
 
 
+def test_likeness_has_no_step_as_texts_grow():
+    rng = random.Random(3)
+    for _ in range(20):
+        text = " ".join("".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 9))) for _ in range(400))
+        sizes = range(200, 401, 10)
+        made = similarity_digest.fingerprints(pa.array([text[:size] for size in sizes]))
+        assert min(map(similarity_digest.likeness, made, made[1:])) > 0.85
+
+
+def test_wide_tables_stay_near_the_size_of_their_page():
+    html = "<table><tr><td>" + "w" * 50000 + "<td>b" + "<tr><td>a<td>c" * 3000 + "</table>"
+    text = html_text.visible_text(html)
+    assert len(text) < 20 * len(html) and len(text.split("\n")) == 3001 and text.endswith("c")
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
@@ -80,7 +95,7 @@ def test_digests_show_partial_likeness():
         ("<i hidden>no</i><div style='display: none'>no</div>yes<script>t='</p>'</script>!", "yes!"),
         ("<title>t</title><pre>  a\n    b</pre>&lt;x&gt; &copy", "  a\n    b\n\n<x> ©"),
         ("<div><table><tr><td>a</div></td></tr><tr><td>b</td></tr></table></div>", "a\nb"),
-        ("<ul><li><table><tr><td>a</li></ul><li>b<tr><td>c</table>d</ul>", "- a - b\n  c\n  d"),
+        ("<ul><li><table><tr><td>a</li></ul><li>b<tr><td>c</table>d</ul>", "- a\n  - b\n  c\n  d"),
         ("<tr><td>long<td>b</tr><tr><td>c<td>d</tr>", "long  b\nc     d"),
         ("<table><tr>stray <b>text</b><td>a</td></tr><tr><td>b</table>", "stray text\na\nb"),
         ("<html><head><title>t</title><p>text", "text"),
@@ -89,6 +104,15 @@ def test_digests_show_partial_likeness():
         ("<pre>\n\n a<br><code><i><b>b </b></i></code> c\n</pre>d", "\n a\nb  c\n\nd"),
         ("<pre><div>a</div><div>  b</div></pre>", "a\n  b"),
         ("<table><tr><td><pre>1\n2</pre><td><pre><b>if</b> a:\n    b</pre></table>", "1  if a:\n2      b"),
+        ("<table><tr><th colspan=2>Head<th>C<tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e</table>", "Head  C\na  b  c\n   d  e"),
+        ("<table><tr><td rowspan=0>a<td>b<tr><td colspan='2'>wider<td>c<tr><td>d<td>e<td>f</table>", "a  b\n   wider  c\n   d  e   f"),
+        ("<table><tr><td>one<ul><li>x<li>y</ul><td>right</table>", "one  right\n\n- x\n- y"),
+        ("<table><tr><td>a<td><table><tr><td>1<td>2<tr><td>333<td>4</table><td>z</table>", "a  1    2  z\n   333  4"),
+        (f"<table><tr><td>{'w' * 90}<td>b<tr><td>a<td>c</table>", f"{'w' * 90}  b\na{' ' * 91}c"),
+        ("<p title='it's'>hello <a title='x>y' b = \"1>2\">t</a><a b=\"open>end", "hello tend"),
+        ("<div style='visibility:hidden'>no<b style='visibility: visible'>yes</b>no</div>", "yes"),
+        ("<ol start=5><li>a<li value='9'>b<li>c</ol><ol start=x><li>d</ol>", "5. a\n9. b\n10. c\n\n1. d"),
+        ("<ul>" * 12 + "<li>a<br>b", "- a\n  b"),
         ("1 < 2 <!-- open", "1 < 2"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
