@@ -129,21 +129,24 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW, slices: int = 64) -> D
     )
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, with_ids: bool = False) -> DataFrame:
     """Place every document of ``docs`` in token sequences of at most ``window``; one row per piece.
 
-    Returns ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
-    Every row is packed, repeated and null ids included; an empty table gives
-    no rows.
+    Returns ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``,
+    and with ``with_ids`` the piece's ``ids`` before ``ids_crc32``. Every row is
+    packed, repeated and null ids included; an empty table gives no rows.
     """
-    pieces = token_pieces(docs, tokenizer, window).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return place_pieces(written(pieces, "packing-pieces"), window)
+    pieces = token_pieces(docs, tokenizer, window).withColumn("ids_crc32", F.crc32("ids"))
+    return place_pieces(written(pieces if with_ids else pieces.drop("ids"), "packing-pieces"), window)
 
 
-def sequences(pieces: DataFrame, places: DataFrame) -> DataFrame:
-    """The packed token sequences themselves: ``sequence_id`` and its ``ids``, from pieces that carry ``ids``."""
-    placed = pieces.select("doc_id", "piece", "ids").join(places.select("doc_id", "piece", "sequence_id", "offset"), ["doc_id", "piece"])
-    parts = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts")
-    return placed.groupBy("sequence_id").agg(parts).select(
-        "sequence_id", F.aggregate(F.col("parts.ids"), F.lit(b""), lambda held, ids: F.concat(held, ids)).alias("ids")
-    )
+def sequences(packed: DataFrame) -> DataFrame:
+    """The token sequences themselves: ``sequence_id``, its ``ids`` and the ``doc_ids`` of its pieces, in order.
+
+    ``packed`` comes from :func:`pack_documents` with ids. No sequence has more
+    pieces than the window has tokens, so each is put together in one place.
+    """
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
+    return packed.groupBy("sequence_id").agg(parts).select(
+        "sequence_id", F.array_join(F.transform("parts.ids", F.hex), "").alias("ids"), F.col("parts.doc_id").alias("doc_ids")
+    ).withColumn("ids", F.unhex("ids"))

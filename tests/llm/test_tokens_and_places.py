@@ -86,6 +86,17 @@ def test_packing_keeps_every_token_in_few_sequences(docs, tokenizers):
     assert packing.pack_documents(docs.limit(0), path).count() == 0
 
 
+def test_sequences_hold_every_token_of_repeated_and_null_ids(docs, tokenizers):
+    path, window = os.path.join(tokenizers, "word_bpe_49k.json"), 64
+    packed = packing.pack_documents(docs.union(docs), path, window, with_ids=True)
+    whole = {row["sequence_id"]: row for row in packing.sequences(packed).collect()}
+    rows = packed.collect()
+    for row in rows:
+        assert whole[row["sequence_id"]]["ids"][4 * row["offset"] :].startswith(row["ids"])
+    assert sum(len(row["ids"]) for row in whole.values()) == sum(len(row["ids"]) for row in rows)
+    assert Counter(doc for row in whole.values() for doc in row["doc_ids"]) == Counter(row["doc_id"] for row in rows)
+
+
 def test_plan_equals_best_fit_over_single_pieces():
     rng = np.random.default_rng(1)
     for _ in range(50):
