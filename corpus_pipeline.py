@@ -27,7 +27,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return packing.pack_documents(docs, jobs.tokenizer_file("word_bpe_49k.json"))
+    return packing.pack_documents(docs, jobs.tokenizer_file("word_bpe_49k.json"), with_ids=True)
 
 
 STAGES = [
@@ -39,7 +39,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``; returns the packed pieces."""
+    """Apply all stages to the table ``documents``; returns every kept document's token ids and their place in the sequences.
+
+    ``packing.sequences`` puts the result together to whole sequences.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), f"corpus-{name}")
