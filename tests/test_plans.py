@@ -60,3 +60,9 @@ def test_surges_need_no_join_of_the_history(spark, small):
 def test_trending_table_is_joined_once(spark, small):
     plan = jobs.trending_plan(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert "star_snapshots" not in plan and "Aggregate" not in plan.split("LogicalRDD")[0].replace("Aggregate [_part", "")
+
+
+@pytest.mark.parametrize("name", ["replay_trending", "qualified_search"])
+def test_pages_and_answers_are_cut_before_the_shuffle(spark, small, name):
+    plan = _plan(getattr(jobs, name)(spark, small))
+    assert plan.count("WindowGroupLimit") >= 2 and "CartesianProduct" not in plan and "NestedLoop" not in plan
