@@ -20,11 +20,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repotrend.operators import forecast, marts, metrics, quality, ranking, reports, search, timelines, trends, volumes
 from repotrend.operators import history as hist
-from repotrend.operators import marts, metrics, quality, ranking, reports, search, timelines, trends
 from repotrend.operators.merge import upsert_into
 from repotrend.plans import models
 from repotrend.plans import refresh as runs
+from repotrend.sources import expiry
 from repotrend.sources import responses as resp
 from repotrend.sources.tables import (
     lasting_root,
@@ -237,6 +238,10 @@ def star_milestones(spark: SparkSession, folder: str) -> DataFrame:
     return timelines.star_milestones(_snapshots(spark, folder), _raw(spark, folder))
 
 
+def star_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.star_forecast(_snapshots(spark, folder), run_clock(spark, folder).as_of)
+
+
 def replay_trending(spark: SparkSession, folder: str) -> DataFrame:
     return timelines.replay_trending(_snapshots(spark, folder), _raw(spark, folder))
 
@@ -559,6 +564,10 @@ def health_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def observability_report(spark: SparkSession, folder: str) -> DataFrame:
+    return volumes.observability_report(_responses(spark, folder), read_table(spark, folder, "star_observations"))
+
+
 # --- refresh runs -------------------------------------------------------------
 
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -585,3 +594,13 @@ def refresh_terms(spark: SparkSession, folder: str) -> DataFrame:
     runs.initialise(spark, warehouse, table_path(folder, "repositories"), table_path(folder, "star_snapshots"))
     terms = read_table(spark, folder, "search_terms").where("in_daily_run").select("term", "max_repos")
     return runs.refresh_terms(spark, _responses(spark, folder), terms, warehouse, clock.as_of, clock.now)
+
+
+def expired_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the daily refresh twice into one warehouse, and list what the second run left behind there."""
+    clock = run_clock(spark, folder)
+    warehouse = runs.Warehouse(new_run_folder(spark, "expiry"))
+    runs.initialise(spark, warehouse, table_path(folder, "repositories"), table_path(folder, "star_snapshots"))
+    for _ in range(2):
+        runs.refresh(spark, _responses(spark, folder), warehouse, clock.as_of, clock.now)
+    return expiry.expired_files(spark, warehouse.root, dt.datetime.now(dt.timezone.utc), in_use=[warehouse.root])

@@ -26,7 +26,7 @@ def spark():
         .getOrCreate()
     )
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch + "/checkpoints")
+        session.sparkContext.setCheckpointDir(scratch + "/checkpoints")
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

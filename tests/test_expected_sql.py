@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from compare import assert_same, duck
 
-from repotrend.operators import history_sql, marts_sql, metrics_sql, reports_sql, search_sql, timelines_sql, trends_sql
+from repotrend.operators import history_sql, marts_sql, metrics_sql, monitoring_sql, reports_sql, search_sql, timelines_sql, trends_sql
 from repotrend.plans import jobs
 from repotrend.sources import responses_sql
 
@@ -95,6 +95,8 @@ CASES = {
     "replay_trending": (jobs.replay_trending, timelines_sql.REPLAY_TRENDING_SQL),
     "reconcile_history": (jobs.reconcile_history, timelines_sql.RECONCILE_HISTORY_SQL),
     "qualified_search": (jobs.qualified_search, search_sql.QUALIFIED_SEARCH_SQL),
+    "star_forecast": (jobs.star_forecast, monitoring_sql.STAR_FORECAST_SQL),
+    "observability_report": (jobs.observability_report, monitoring_sql.OBSERVABILITY_REPORT_SQL),
     "momentum_shift": (jobs.momentum_shift, reports_sql.MOMENTUM_SHIFT_SQL),
 }
 
