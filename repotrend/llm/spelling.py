@@ -4,8 +4,10 @@ Near words are found in a trie that is built and searched one level at a time,
 as joins. A word walks down its own path; from its middle on it may leave it
 once, by skipping a letter of its own or by taking another branch, and must
 then follow the letters it has left. A state is done when at most two words are
-left below its node: it is compared with these. An edit before the middle is found in the same way among the
-words spelt backwards, so no search begins in the crowded top of the trie.
+left below its node: it is compared with these. Each branch also knows the
+lengths and endings below it, so that few hopeless states go on. An edit before
+the middle is found in the same way among the words spelt backwards, so no
+search begins in the crowded top of the trie.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repotrend.llm.arrow_text import slices, strings
@@ -25,6 +27,8 @@ from repotrend.llm.scratch import written
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
 #: Closes every word in the trie, so that each has an end of its own.
 _END = "."
+#: Characters at a spelling's end, the closing one included, by which branches without a fitting word are left out.
+_ENDING = 4
 #: Distinct words that a task holds before it passes their counts on.
 _HELD_WORDS = 200_000
 
@@ -68,40 +72,64 @@ def near_words(words: DataFrame, min_length: int) -> DataFrame:
     edited, found = None, []
     while True:
         states = written(_next_level(walking, edited, depth), "spelling-states")
-        left = F.explode(F.array_distinct(F.array("first", "last"))).alias("near")
-        found.append(states.where("below <= 2").select("backwards", "spelt", left).where("near <> spelt"))
+        found.append(states.where("below <= 2").select("backwards", "spelt", F.explode(F.array_distinct(F.array("first", "last"))).alias("key")))
         walking = states.where("not edited and below > 2").select("backwards", "spelt", "free_from", "node")
         edited = states.where("edited and below > 2").select("backwards", "spelt", "at", "node")
         depth += 1
         if walking.isEmpty():
             break
-    pairs = reduce(DataFrame.unionByName, found).select(*[
-        F.when(F.col("backwards"), F.reverse(bare)).otherwise(bare).alias(name)
-        for name, bare in (("word", F.rtrim("spelt", F.lit(_END))), ("near", F.rtrim("near", F.lit(_END))))
-    ]).where(F.levenshtein("word", "near", 1) == 1)
-    return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("word").alias("near"))).distinct()
+    left = reduce(DataFrame.unionByName, found).select(_bare().alias("word"), "key")
+    pairs = left.join(words.select(F.xxhash64("word").alias("key"), F.col("word").alias("near")), "key").where(F.levenshtein("word", "near", 1) == 1)
+    ways = F.explode(F.array(F.struct("word", "near"), F.struct(F.col("near").alias("word"), F.col("word").alias("near")))).alias("way")
+    return pairs.select(ways).select("way.*").distinct()
+
+
+def _bare() -> Column:
+    """The word behind ``spelt``, without its closing character."""
+    bare = F.rtrim("spelt", F.lit(_END))
+    return F.when(F.col("backwards"), F.reverse(bare)).otherwise(bare)
+
+
+def _marks(length: Column) -> list[Column]:
+    """Two single bits for a spelling of ``length`` characters that ends as ``spelt`` does."""
+    seen = F.xxhash64(length.cast("int"), F.right("spelt", F.lit(_ENDING)))
+    return [F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(part, F.lit(64)).cast("int")) for part in (seen, F.shiftright(seen, 6))]
 
 
 def _next_level(walking: DataFrame, edited: DataFrame | None, depth: int) -> DataFrame:
-    """All states one level further down; ``below`` counts the words under a state's node, from ``first`` to ``last``."""
+    """All states one level further down.
+
+    ``below`` counts the words under a state's node; ``first`` and ``last`` are
+    the smallest and largest hash of these. An edited state goes on only if the
+    marks of the words below admit one of the length and ending that it needs.
+    """
     own = F.substring("spelt", depth + 1, 1)
+    key, (one, two) = F.xxhash64(_bare()), _marks(F.char_length("spelt"))
+    below = ["below", "first", "last"]
     edges = (
-        walking.groupBy("node", own.alias("letter")).agg(F.count("*").alias("below"), F.min("spelt").alias("first"), F.max("spelt").alias("last"))
-        .select(F.col("node").alias("parent"), "letter", "below", "first", "last", F.xxhash64("node", "letter").alias("child"))
+        walking.groupBy("node", own.alias("letter"))
+        .agg(F.count("*").alias("below"), F.min(key).alias("first"), F.max(key).alias("last"), F.bit_or(one).alias("one"), F.bit_or(two).alias("two"))
+        .select(F.col("node").alias("parent"), "letter", *below, "one", "two", F.xxhash64("node", "letter").alias("child"))
     )
+
+    def admitted(at: Column) -> Column:
+        left = F.char_length("spelt") - at + 1
+        one, two = _marks(left + depth + 1)
+        return (left < _ENDING) | ((F.col("one").bitwiseAND(one) != 0) & (F.col("two").bitwiseAND(two) != 0))
+
     free = F.col("free_from") <= depth
     same = F.col("letter") == own
-    stepped = walking.join(edges, (F.col("node") == F.col("parent")) & (same | free)).select(
-        "backwards", "spelt", "free_from", F.lit(depth + 2).alias("at"), (~same).alias("edited"), F.col("child").alias("node"), "below", "first", "last"
+    stepped = walking.join(edges, (F.col("node") == F.col("parent")) & (same | free)).where(same | admitted(F.lit(depth + 2))).select(
+        "backwards", "spelt", "free_from", F.lit(depth + 2).alias("at"), (~same).alias("edited"), F.col("child").alias("node"), *below
     )
     skipped = walking.where(free).select("backwards", "spelt", F.lit(depth + 2).alias("at"), "node")
     after = skipped if edited is None else skipped.unionByName(edited)
     followed = after.withColumn("next", F.expr("substring(spelt, at, 1)")).join(
         edges, (F.col("node") == F.col("parent")) & (F.col("next") == F.col("letter"))
-    )
+    ).where(admitted(F.col("at") + 1))
     return stepped.unionByName(followed.select(
         "backwards", "spelt", F.lit(None).cast("long").alias("free_from"), (F.col("at") + 1).alias("at"), F.lit(True).alias("edited"),
-        F.col("child").alias("node"), "below", "first", "last",
+        F.col("child").alias("node"), *below,
     ))
 
 
