@@ -99,3 +99,19 @@ def test_only_unneeded_files_are_listed(spark):
     kept = expiry.expired_files(spark, root, now + dt.timedelta(minutes=1)).where("kind = 'run'").collect()
     assert [r["files"] for r in kept] == [len(spark.read.parquet(run + "/t/v=*").inputFiles())]
     assert tables.current_version(spark, root + "/t") == second
+
+
+def test_checkpoints_of_other_sessions_are_listed_by_folder(spark):
+    root = tempfile.mkdtemp(prefix="expiry-")
+    other = "01234567-89ab-cdef-0123-456789abcdef"
+    for name in ("rdd-3/part-00000", "rdd-3/part-00001", "rdd-12/part-00000"):
+        path = os.path.join(root, other, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as file:
+            file.write(b"made up for the test")
+    now = dt.datetime.now(dt.timezone.utc) + dt.timedelta(seconds=1)
+    found = expiry.expired_files(spark, root, now).orderBy("files").collect()
+    assert [(r["kind"], os.path.relpath(r["folder"], root), r["files"]) for r in found] == [
+        ("checkpoint", other + "/rdd-12", 1), ("checkpoint", other + "/rdd-3", 2),
+    ]
+    assert expiry.expired_files(spark, root, now - dt.timedelta(hours=1)).count() == 0
