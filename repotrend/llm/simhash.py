@@ -123,4 +123,4 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4
     )
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"))
     same = rows["id"].eqNullSafe(kept["kept_id"]) & (rows["key"] == kept["kept_key"])
-    return rows.join(kept, same, "left_semi").dropDuplicates(["id", "key"]).select("row.*")
+    return rows.join(kept.hint("merge"), same, "left_semi").dropDuplicates(["id", "key"]).select("row.*")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -108,6 +109,32 @@ def test_nearest_examples_equal_a_full_comparison():
         assert index.nearest(asked, 10, without=int(found[0]))[0][0] != found[0]
 
 
+def test_many_texts_searched_at_once_equal_a_full_comparison():
+    rng = np.random.default_rng(6)
+    vectors = rng.integers(0, 3, (300, 9)) * 1.0
+    vectors[:, 0] = 1
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    index = toxicity.ExampleIndex([{int(t): row[t] for t in np.flatnonzero(row)} for row in vectors], 9)
+    found = index.nearest_to_each(vectors, 20, np.arange(300))
+    for k, (near, _) in enumerate(found):
+        cosines = np.round(vectors @ vectors[k], 10)
+        assert near.tolist() == [e for e in np.lexsort((np.arange(300), -cosines)).tolist() if e != k][:20]
+
+
+def test_scoring_many_texts_takes_no_lasting_memory():
+    words = [chr(97 + k // 20) + chr(97 + k % 20) for k in range(200)]
+    rows = [(k, k % 2, {words[k]: 1, words[k + 100]: 2}) for k in range(100)]
+    model = toxicity.ToxicityModel(dict.fromkeys(words, 1.0), rows, {0: 1.0, 1: 1.0})
+    rng = random.Random(3)
+    model.score(" ".join(words))
+    tracemalloc.start()
+    for _ in range(1000):
+        model.score(" ".join(rng.sample(words, 60)))
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 500_000
+
+
 def test_toxicity_of_unseen_and_odd_texts(spark):
     rng = random.Random(5)
 
