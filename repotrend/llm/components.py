@@ -15,7 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     nothing changes: every node hands its smallest neighbour to its larger
     ones, then to its smaller ones. Links turn into stars around the smallest
     node in a number of rounds that grows with the logarithm of the graph.
-    Only a row count and a checksum reach the driver.
+    Only a row count and a checksum reach the driver: tables of nodes are joined
+    by sorting, since a broadcast would pass them through it in every round.
     """
     ordered = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     stars = written(ordered.where("high <> low").distinct(), "components")
@@ -35,7 +36,7 @@ def _larger_step(links: DataFrame) -> DataFrame:
     both = links.select(F.col("high").alias("node"), F.col("low").alias("other")).union(links.select("low", "high"))
     least = both.groupBy("node").agg(F.min("other").alias("least"))
     return (
-        both.join(least, "node").where("other > node")
+        both.join(least.hint("merge"), "node").where("other > node")
         .select(F.col("other").alias("high"), F.least("node", "least").alias("low"))
         .distinct()
     )
@@ -44,7 +45,7 @@ def _larger_step(links: DataFrame) -> DataFrame:
 def _smaller_step(links: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
     least = links.groupBy("high").agg(F.min("low").alias("least"))
-    passed = links.join(least, "high").where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
+    passed = links.join(least.hint("merge"), "high").where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
     return passed.union(least).distinct()
 
 

@@ -79,7 +79,7 @@ def close_pairs(values: DataFrame, max_bits: int = 4) -> DataFrame:
     zeros = variants.where(whole | ~is_set).select("bit", "signature", F.col("simhash").alias("a"))
     ones = variants.where(whole | is_set).select("bit", "signature", F.col("simhash").alias("b"))
     differing = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return zeros.join(ones, ["bit", "signature"]).where(differing.between(1, max_bits)).select("a", "b")
+    return zeros.join(ones.hint("merge"), ["bit", "signature"]).where(differing.between(1, max_bits)).select("a", "b")
 
 
 def _signed(value: int) -> int:
@@ -94,17 +94,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
     Equal fingerprints are one node of the graph, so copies add no links. A
     null text counts as empty and has fingerprint zero, which links like any
     other; a group without any id has a null ``component_id``; an empty table
-    gives no rows.
+    gives no rows. Tables that grow with the documents are joined by sorting,
+    never broadcast, so the driver's memory does not grow with them.
     """
     rows = written(fingerprints(docs, shingle), "simhash")
     nodes = rows.groupBy("simhash").agg(F.min("doc_id").alias("first_id"))
     found = connected_components(close_pairs(nodes, max_bits))
-    joined = nodes.join(found, nodes["simhash"] == found["node"], "left").withColumn(
+    joined = nodes.join(found.hint("merge"), nodes["simhash"] == found["node"], "left").withColumn(
         "component", F.coalesce("component", "simhash")
     )
     smallest = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = joined.join(smallest, "component").select("simhash", "component_id")
-    return rows.join(groups, "simhash").select(
+    groups = joined.join(smallest.hint("merge"), "component").select("simhash", "component_id")
+    return rows.join(groups.hint("merge"), "simhash").select(
         "doc_id", F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"), "component_id", "text_key"
     )
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
-from repotrend.llm import html_text, simhash, similarity_digest
+from repotrend.llm import components, html_text, simhash, similarity_digest
 from repotrend.llm.components import connected_components
 
 
@@ -56,6 +56,23 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_kept_documents_are_not_broadcast(spark):
+    docs = spark.range(50).selectExpr("id as doc_id", "concat('one two three four ', id) as text")
+    assert "Broadcast" not in _plan(simhash.without_near_duplicates(docs))
+
+
+def test_tables_of_fingerprints_and_nodes_are_not_broadcast(spark):
+    docs = spark.range(50).selectExpr("id as doc_id", "concat('one two three four ', id) as text")
+    links = spark.range(50).selectExpr("id + 1 as high", "id as low")
+    values = spark.range(50).selectExpr("id as simhash")
+    for made in (simhash.near_duplicates(docs), simhash.close_pairs(values), components._larger_step(links), components._smaller_step(links)):
+        assert "Join" in _plan(made) and "Broadcast" not in _plan(made)
+
+
 def test_digests_show_partial_likeness():
     rng = random.Random(8)
     one, other = (" ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(3000)) for _ in range(2))
