@@ -46,9 +46,8 @@ RUN_LENGTH = 3
 
 
 def _runs(text: Column, length: int) -> Column:
-    """All runs of ``length`` characters in ``text``."""
-    letters = F.split(text, "")
-    return F.transform(letters, lambda first, at: F.concat(first, *[F.get(letters, at + k) for k in range(1, length)]))
+    """All runs of ``length`` characters in ``text``, found in one pass over it."""
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))"), F.lit(1))
 
 
 def match_terms(catalog: DataFrame, terms: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+import time
 
 from repotrend.operators import search, trends
 from repotrend.operators.merge import upsert_into
@@ -55,6 +56,20 @@ def test_terms_of_any_length_match_as_substrings(spark):
     assert len(got) == len(set(got)) and set(got) == exact
 
 
+def _long_catalog(spark):
+    """Repositories whose descriptions have 40,000 letters and end in the only word that matches."""
+    text = "concat(repeat('abcdefghij', 4000), ' needle', id)"
+    return spark.range(1, 5).coalesce(1).selectExpr("id", "'x' as name", f"{text} as description", "array('') as topics", "id * 1000 as stargazers_count", "'' as search_query")
+
+
+def test_the_time_to_match_grows_with_the_length_of_a_text_not_its_square(spark):
+    terms = spark.createDataFrame([("Needle",), ("needle3",), ("ne",), ("none",)], "term string")
+    start = time.monotonic()
+    found = {tuple(r) for r in search.match_terms(_long_catalog(spark), terms).collect()}
+    assert found == {(term, k) for term in ("Needle", "ne") for k in range(1, 5)} | {("needle3", 3)}
+    assert time.monotonic() - start < 30
+
+
 def test_a_small_batch_rewrites_its_own_bucket_only(spark):
     base = tempfile.mkdtemp(prefix="buckets-")
     schema = "id long, n int, extracted_at timestamp_ntz, search_query string"
