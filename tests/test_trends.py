@@ -70,6 +70,13 @@ def test_the_time_to_match_grows_with_the_length_of_a_text_not_its_square(spark)
     assert time.monotonic() - start < 30
 
 
+def test_a_harvest_finds_words_at_the_end_of_long_texts_in_time(spark):
+    start = time.monotonic()
+    found = search.harvest(_long_catalog(spark), spark.createDataFrame([("needle",)], "term string"), max_repos_per_query=2)
+    assert sorted(r["id"] for r in found.collect()) == [3, 4]
+    assert time.monotonic() - start < 30
+
+
 def test_a_small_batch_rewrites_its_own_bucket_only(spark):
     base = tempfile.mkdtemp(prefix="buckets-")
     schema = "id long, n int, extracted_at timestamp_ntz, search_query string"
