@@ -61,6 +61,12 @@ SEARCH_PAGE = StructType([
     StructField("items", ArrayType(ITEM)),
 ])
 
+# What it takes to count a page's items: the other fields are skipped, not read.
+SEARCH_PAGE_COUNTS = StructType([
+    StructField("total_count", LongType()),
+    StructField("items", ArrayType(StructType([StructField("id", LongType())]))),
+])
+
 TOPICS = StructType([StructField("names", ArrayType(StringType()))])
 
 LANGUAGES = MapType(StringType(), LongType())

@@ -26,6 +26,7 @@ from repotrend.functions.schemas import (
     RAW_COLUMNS,
     RELEASE,
     SEARCH_PAGE,
+    SEARCH_PAGE_COUNTS,
     TOPICS,
 )
 
@@ -72,9 +73,14 @@ def failed_loads(responses: DataFrame, endpoint: str = "search", ok: Sequence[in
     )
 
 
-def _without_failed(rows: DataFrame, ok: Sequence[int]) -> DataFrame:
-    bad_loads = rows.filter(~F.col("status").isin(list(ok))).select("load_id").distinct()
-    return rows.join(bad_loads, "load_id", "left_anti")
+def _without_failed(pages: DataFrame, responses: DataFrame, ok: Sequence[int]) -> DataFrame:
+    """``pages`` of the loads in ``responses`` that have no status outside ``ok``.
+
+    An outer join and not an anti join: Spark would move the latter below the
+    parsing of bodies, and shuffle the bodies for it.
+    """
+    failed = responses.filter(~F.col("status").isin(list(ok))).select("load_id", F.lit(True).alias("_failed")).distinct()
+    return pages.join(failed, "load_id", "left").where("_failed is null").drop("_failed")
 
 
 def _in_order(pages: DataFrame, request: Sequence[str], ends_here: Column, max_pages: int) -> Column:
@@ -103,12 +109,14 @@ def valid_pages(responses: DataFrame, per_page: int = PER_PAGE, max_pages: int =
     Bodies are parsed where they are read: only the item count and the total
     reach the shuffle, never the page text.
     """
-    rows = _without_failed(_endpoint(responses, "search"), SEARCH_OK).filter(F.col("status") == 200)
-    parsed = F.from_json("body", SEARCH_PAGE)
-    sized = rows.select(
-        "load_id", "search_query", "page", "status", "extracted_at",
-        F.greatest(F.coalesce(F.size(parsed["items"]), F.lit(0)), F.lit(0)).cast("long").alias("item_count"),
-        parsed["total_count"].alias("total_count"),
+    landed = _endpoint(responses, "search")
+    rows = landed.filter(F.col("status") == 200)
+    # One step parses and the next one counts, as every field taken from an unnamed parse would parse the body again.
+    parsed = rows.select("load_id", "search_query", "page", "extracted_at", F.from_json("body", SEARCH_PAGE_COUNTS).alias("_parsed"))
+    sized = parsed.select(
+        "load_id", "search_query", "page", "extracted_at",
+        F.greatest(F.coalesce(F.size("_parsed.items"), F.lit(0)), F.lit(0)).cast("long").alias("item_count"),
+        F.col("_parsed.total_count").alias("total_count"),
     )
     keys = ["load_id", "search_query", "page"]
     counted = sized.groupBy(*keys).agg(
@@ -118,6 +126,7 @@ def valid_pages(responses: DataFrame, per_page: int = PER_PAGE, max_pages: int =
         ).alias("r")
     ).select(*keys, "r.*")
     is_short = F.col("item_count") < per_page
+    counted = _without_failed(counted, landed, SEARCH_OK)
     flagged = counted.withColumn("_read", _in_order(counted, ["load_id", "search_query"], is_short, max_pages))
     kept = flagged.filter(F.col("_read") & (F.col("item_count") > 0))
     return kept.select(
@@ -126,14 +135,6 @@ def valid_pages(responses: DataFrame, per_page: int = PER_PAGE, max_pages: int =
     )
 
 
-def _exploded_items(pages: DataFrame) -> DataFrame:
-    """One row per item of each parsed page, with its 0-based position."""
-    return pages.select(
-        "load_id", "search_query", "page", "extracted_at",
-        F.posexplode("parsed.items").alias("position", "item"),
-    )
-
-
 def _items_once(responses: DataFrame, columns: Callable[[Column], list[Column]]) -> DataFrame:
     """``columns`` of every item of every status-200 search page; a page landed again without any change counts once.
 
@@ -194,8 +195,10 @@ def ingestible_records(responses: DataFrame) -> DataFrame:
     A page landed twice gives its rows twice; the merge keeps one row per id.
     """
     keys = ["load_id", "search_query", "page", "extracted_at"]  # of a page fetched twice only the copy that counts
-    pages = parsed_search_pages(responses).join(valid_pages(responses).select(*keys), keys, "left_semi")
-    return _exploded_items(pages).select(*_raw_columns(F.col("item")))
+    landed = _endpoint(responses, "search").filter(F.col("status") == 200)
+    pages = landed.join(valid_pages(responses).select(*keys), keys, "left_semi")
+    items = pages.select(*keys, F.explode(F.from_json("body", SEARCH_PAGE)["items"]).alias("item"))
+    return items.select(*_raw_columns(F.col("item")))
 
 
 def first_records(responses: DataFrame, caps: DataFrame) -> DataFrame:
