@@ -62,6 +62,43 @@ def test_character_map_gives_the_librarys_ids(tokenizers, tight):
     assert found[1].ends[-1] == 4
 
 
+def test_word_tokens_equal_the_librarys(tokenizers):
+    from tokenizers import Tokenizer
+
+    from repotrend.llm.word_tokens import WordTokenizer
+
+    with open(os.path.join(tokenizers, "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    library, ours = Tokenizer.from_str(definition), WordTokenizer(definition)
+    letters = [chr(point) for point in (*range(0x21, 0x7F), *range(0xC0, 0x250))]
+    # Made up for the test: every plain character alone, between others and in one run, and words that are not plain.
+    texts = [
+        " ".join(letters), " ".join(f"a{c}1{c}{c}'s" for c in letters), "".join(letters), "", " ", "\n\nIt's  they'LL\nwe've ",
+        "plain words, then \u201cquoted\u201d ones \u2014 and e\u0301 again 12\u00bd", "a<|endoftext|>b c <| d", "tab\there \u4f60\u597d WORLD\r\nend",
+    ]
+    for text in texts:
+        assert ours.encode(text) == np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
+
+
+def test_memory_for_learned_words_is_bounded(tokenizers):
+    import tracemalloc
+
+    from repotrend.llm.word_tokens import WordTokenizer
+
+    with open(os.path.join(tokenizers, "word_bpe_49k.json"), encoding="utf-8") as file:
+        ours = WordTokenizer(file.read())
+    letters = [chr(ord("a") + k) for k in range(26)]
+    tracemalloc.start()
+    try:
+        for a in letters[:17]:  # 298,792 different words, made up for the test
+            for b in letters:
+                ours.encode(" ".join(f"{a}{b}{c}{d}" for c in letters for d in letters))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 40e6
+
+
 def test_packing_keeps_every_token_in_few_sequences(docs, tokenizers):
     from tokenizers import Tokenizer
 
