@@ -24,6 +24,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 import zlib
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -163,9 +164,9 @@ def write_parts(df: DataFrame, root: str, part: str, afresh: bool = False) -> No
     version = _new_version()
     path = f"{root}/v={version}"
     df.hint("rebalance", part).write.mode("error").partitionBy(part).parquet(path)
-    written = spark.read.schema(df.schema).parquet(path).select(part).distinct().collect()
-    names = [NO_PART if r[part] is None else str(r[part]) for r in written]
-    rows = [(name, f"{path}/{part}={name}") for name in names]
+    # The files' folders name the parts, so no row is read back.
+    folders = {unquote(file.rsplit("/", 2)[1]) for file in spark.read.schema(df.schema).parquet(path).inputFiles()}
+    rows = [(f.removeprefix(f"{part}="), f"{path}/{f}") for f in sorted(folders) if f.startswith(f"{part}=")]
     _commit(spark, f"{root}/{PARTS}", version, [(None, None)] * afresh + rows, "part string, path string")
 
 

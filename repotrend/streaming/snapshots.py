@@ -94,11 +94,11 @@ class FoldBatch:
         if not touched:
             return
 
-        partial = _fold(observed)
+        # Stored days and new observations are combined in one grouping, as a fold of folded rows changes nothing.
         days = read_days(spark, self.state.days)
         if days is not None:
-            partial = _fold(days.where(self._around(touched, 0, 0)).select(*partial.columns).unionByName(partial))
-        write_days(partial, self.state.days)
+            observed = days.where(self._around(touched, 0, 0)).select(*observed.columns).unionByName(observed)
+        write_days(_fold(observed), self.state.days)
 
         # Each touched day D changes its own row and the previous-snapshot columns of D+1..D+3;
         # those rows need the days back to D-3 as context.

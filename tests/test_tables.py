@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from repotrend.operators import history as hist
 from repotrend.operators import search
@@ -39,6 +40,15 @@ def test_days_are_replaced_one_by_one(spark, tmp_path):
     assert _rows(tables.read_days(spark, root)) == [(_day(4), 4)]
 
 
+def test_written_parts_are_named_without_reading_them_back(spark, tmp_path, monkeypatch):
+    root, days = str(tmp_path / "daily"), spark.createDataFrame([(_day(1), 1), (_day(1), 2), (None, 9)], DAILY)
+    with monkeypatch.context() as patched:
+        patched.setattr(type(days), "collect", lambda self: pytest.fail("rows were read back"))
+        tables.write_days(days, root)
+        tables.write_days(days.limit(0), root)
+    assert _rows(tables.read_days(spark, root)) == [(_day(1), 1), (_day(1), 2), (None, 9)]
+
+
 def test_publish_kinds(spark, tmp_path):
     root = str(tmp_path)
     first = spark.createDataFrame([(_day(1), 1), (_day(2), 2)], DAILY)
@@ -92,6 +102,20 @@ def test_repository_merged_later_has_its_earlier_days(spark, tmp_path):
     assert _history(snapshots.read_history(spark, state, late)) == _history(expected)
 
 
+def test_stored_days_and_new_observations_are_grouped_at_once(spark, tmp_path, monkeypatch):
+    state, written = snapshots.SnapshotState(str(tmp_path)), []
+    fold = snapshots.FoldBatch(state)
+    fold(_observed(spark, [(1, 10, 1, 2), (1, 11, 1, 3)]), 0)
+    monkeypatch.setattr(snapshots, "write_days", lambda df, root: written.append(df) or tables.write_days(df, root))
+    nameless = _observed(spark, [(1, 12, 1, 1), (None, 3, 1, 1), (None, 4, 1, 5)]).withColumn("full_name", F.lit(None).cast("string"))
+    fold(nameless, 1)
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(repo_id") == 1
+    rows = {r["repo_id"]: r for r in tables.read_days(spark, state.days).collect()}
+    assert (rows[1]["stars_count"], rows[1]["full_name"], rows[1]["name_at"].hour) == (11, "o/r1", 2)
+    assert (rows[None]["stars_count"], rows[None]["full_name"]) == (4, None)
+
+
 @pytest.mark.parametrize("commits", [0, 1])
 def test_run_stopped_before_a_commit_loses_no_day(spark, tmp_path, monkeypatch, commits):
     raw = spark.createDataFrame([(1, False, False)], "id bigint, fork boolean, archived boolean")
