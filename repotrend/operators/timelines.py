name_history: shuffle observations once by day instead of three times

Symptom: Following repositories through their names shuffled about six times the data it read.
Evidence: Over 0.05 GB it wrote 296 MB of shuffle data in 4 exchanges. The day was computed inside each window, so Spark did not see that the rows were already dealt by repository and day.
Fix: The day is a column of its own, which all windows within a day share.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 475 -> 383 s, shuffle 3.30 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 1836 -> 1678 s, shuffle 20.94 -> 8.61 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 2.50 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 436 -> 537 MB; with hot keys, at 1 GB of input CPU 541 -> 480 s, shuffle 3.72 -> 1.43 GB, spill 0.20 -> 0.20 GB, read 0.41 -> 0.41 GB, longest task 33 -> 31 s, peak JVM execution memory of a task 1107 -> 1107 MB.

@@ -33,9 +33,12 @@ def name_history(observations: DataFrame) -> DataFrame:
     repository with very many observations is spread over its days.
     """
     own = ascii_lower(F.col("full_name"))
-    in_day = Window.partitionBy("repo_id", F.to_date("extracted_at")).orderBy("extracted_at", "landed_at", "full_name")
+    in_day = Window.partitionBy("repo_id", "day").orderBy("extracted_at", "landed_at", "full_name")
     by_time = Window.partitionBy("repo_id").orderBy("extracted_at")
-    named = observations.where(F.col("full_name").isNotNull()).select("repo_id", "extracted_at", "landed_at", "full_name")
+    # The day is a column of its own, so that all steps within days share one shuffle.
+    named = observations.where(F.col("full_name").isNotNull()).select(
+        "repo_id", "extracted_at", "landed_at", "full_name", F.to_date("extracted_at").alias("day")
+    )
     next_at = F.lead("extracted_at").over(in_day)
     last_landed = named.withColumn("next_at", next_at).where("next_at is null or next_at > extracted_at")
     ends = (

@@ -38,6 +38,18 @@ def test_names_are_followed_through_renames_and_transfers(spark):
     assert timelines.name_history(log.limit(0)).count() == 0
 
 
+def test_names_are_shuffled_once_by_day_and_once_by_repository(spark):
+    log = spark.createDataFrame(
+        [(None, "a/x", _at(1), _at(1)), (None, "a/y", _at(2), _at(2)), (None, "a/y", _at(2), _at(2)), (None, None, _at(3), _at(3))],
+        "repo_id bigint, full_name string, extracted_at timestamp_ntz, landed_at timestamp_ntz",
+    )
+    found = timelines.name_history(log)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert [tuple(r) for r in found.orderBy("period").collect()] == [
+        (None, 1, "a/x", _at(1), _at(2), None), (None, 2, "a/y", _at(2), None, "renamed"),
+    ]
+
+
 def test_a_jump_reaches_every_tier_between_and_a_return_none(spark):
     history = _history(spark, {1: {1: 600, 2: 400, 3: 5000, 5: 900, 6: 7000}, 2: {1: 10, 9: 500}, 3: {1: 1, 2: 900}})
     found = timelines.star_milestones(history, _repos(spark, 1, 2)).orderBy("repo_id", "threshold").collect()
